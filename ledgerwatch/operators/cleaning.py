@@ -78,10 +78,6 @@ def remap_values(df: DataFrame, mapping: Mapping[str, Mapping[str, str]]) -> Dat
     return df.withColumns(exprs)
 
 
-def _with_constant_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
-
 def impute_amount_median(
     df: DataFrame, col: str = "amount", exact: bool = True, parsed: bool = False
 ) -> DataFrame:
@@ -93,13 +89,10 @@ def impute_amount_median(
     """
     out = df if parsed else df.withColumn(col, parse_amount(col))
     stat = exact_median(out, col) if exact else approx_median(out, col)
-    fill = _with_constant_key(stat.select(F.col("median").alias("_fill")))
-    return (
-        _with_constant_key(out)
-        .join(F.broadcast(fill), on="_one", how="left")
-        .withColumn(col, F.coalesce(F.col(col), F.col("_fill").cast(AMOUNT_TYPE)))
-        .drop("_one", "_fill")
-    )
+    fill = stat.first()["median"]
+    if fill is None:
+        return out
+    return out.withColumn(col, F.coalesce(F.col(col), F.lit(fill).cast(AMOUNT_TYPE)))
 
 
 def fix_amount_sign(df: DataFrame, col: str = "amount") -> DataFrame:

@@ -32,67 +32,98 @@ def value_bucket(v: Column) -> Column:
     return F.when(v < 0, -magnitude).otherwise(magnitude)
 
 
+def _pick_middle(ranked: DataFrame, keys: list[str]) -> DataFrame:
+    """From rows with ``_v``, ``_vstart`` and ``_vcum`` (rank range of each
+    distinct value) and the key's ``_total``, take the one or two middle values."""
+    lo = F.floor((F.col("_total") + 1) / 2).cast("long")
+    hi = F.floor(F.col("_total") / 2).cast("long") + 1
+
+    def covers(r: Column) -> Column:
+        return (F.col("_vstart") < r) & (r <= F.col("_vcum"))
+
+    picked = ranked.where(covers(lo) | covers(hi)).select(
+        *keys,
+        F.when(covers(lo), F.col("_v")).alias("_vlo"),
+        F.when(covers(hi), F.col("_v")).alias("_vhi"),
+        "_total",
+    )
+    out = picked.groupBy(*keys).agg(
+        F.max("_vlo").alias("_vlo"), F.max("_vhi").alias("_vhi"), F.max("_total").alias("n")
+    )
+    median = ((F.col("_vlo") + F.col("_vhi")) / F.lit(2)).cast(MEDIAN_SCALE_TYPE)
+    return out.select(*keys, median.alias("median"), "n")
+
+
 def exact_median(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Exact median of ``value`` per key: the middle value, or the mean of the
     two middle values for an even count. Nulls are ignored.
 
     Returns ``keys..., median (decimal(30,12)), n`` with one row per non-null
-    key having at least one non-null value (one row in total when ``keys`` is
-    empty).
-
-    Plan: count rows per (key, value) with map-side combining; count per
-    (key, bucket); find the bucket holding each middle rank with a running sum
-    over the key's buckets; then rank only the distinct values of those
-    buckets. The largest window partition is a key's bucket list or one
-    bucket's distinct values, however many rows the key has.
+    key having at least one non-null value; with no ``keys``, one row in total
+    (null median on empty input).
+
+    Rows are first counted per (key, value) with map-side combining, so what
+    is shuffled and ranked is the key's distinct values, never its rows: a
+    card holding a third of all rows costs as many rows as it has distinct
+    amounts, in a sort that spills. Without keys the distinct values are
+    bucketed first (:func:`global_median`), so no single task ranks them all.
     """
     keys = list(keys)
+    if not keys:
+        return global_median(df, value)
     per_value = (
-        df.where(F.col(value).isNotNull())
+        df.where(F.col(value).isNotNull() & F.col(keys[0]).isNotNull())
         .groupBy(*keys, F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    by_key = Window.partitionBy(*keys)
+    running = by_key.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_value.withColumns(
+        {"_vcum": F.sum("_n").over(running), "_total": F.sum("_n").over(by_key)}
+    ).withColumn("_vstart", F.col("_vcum") - F.col("_n"))
+    return _pick_middle(ranked, keys)
+
+
+def global_median(df: DataFrame, value: str) -> DataFrame:
+    """Exact median over all rows as a one-row DataFrame ``median, n``.
+
+    Distinct values are counted, grouped into order-preserving buckets
+    (:func:`value_bucket`), the buckets holding the middle ranks are found
+    from a running count over the bucket totals, and only those buckets'
+    distinct values are ranked.
+    """
+    per_value = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(F.col(value).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_b", value_bucket(F.col("_v")))
     )
-    per_bucket = per_value.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    ordered = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = per_value.groupBy("_b").agg(F.sum("_n").alias("_bn"))
+    everything = Window.partitionBy(F.lit(0))
+    ordered = everything.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = (
-        per_bucket.withColumn("_cum", F.sum("_bn").over(ordered))
-        .withColumn("_total", F.sum("_bn").over(by_key))
-        .withColumn("_lo", F.floor((F.col("_total") + 1) / 2).cast("long"))
-        .withColumn("_hi", F.floor(F.col("_total") / 2).cast("long") + 1)
+        per_bucket.withColumns({"_cum": F.sum("_bn").over(ordered), "_total": F.sum("_bn").over(everything)})
         .withColumn("_before", F.col("_cum") - F.col("_bn"))
     )
+    lo = F.floor((F.col("_total") + 1) / 2).cast("long")
+    hi = F.floor(F.col("_total") / 2).cast("long") + 1
 
-    def holds(r: str) -> Column:
-        return (F.col("_before") < F.col(r)) & (F.col(r) <= F.col("_cum"))
+    def holds(r: Column) -> Column:
+        return (F.col("_before") < r) & (r <= F.col("_cum"))
 
-    targets = cum.where(holds("_lo") | holds("_hi")).select(
-        *keys, "_b", "_before", "_lo", "_hi", "_total"
-    )
-    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    targets = cum.where(holds(lo) | holds(hi)).select("_b", "_before", "_total")
+    within = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        per_value.join(targets, on=[*keys, "_b"], how="inner")
+        per_value.join(F.broadcast(targets), on="_b", how="inner")
         .withColumn("_vcum", F.col("_before") + F.sum("_n").over(within))
         .withColumn("_vstart", F.col("_vcum") - F.col("_n"))
     )
+    return _pick_middle(ranked, [])
 
-    def at(r: str) -> Column:
-        return (F.col("_vstart") < F.col(r)) & (F.col(r) <= F.col("_vcum"))
 
-    picked = ranked.where(at("_lo") | at("_hi")).select(
-        *keys,
-        F.when(at("_lo"), F.col("_v")).alias("_vlo"),
-        F.when(at("_hi"), F.col("_v")).alias("_vhi"),
-        "_total",
-    )
-    out = picked.groupBy(*keys).agg(
-        F.max("_vlo").alias("_vlo"), F.max("_vhi").alias("_vhi"), F.max("_total").alias("n")
-    )
-    median = ((F.col("_vlo") + F.col("_vhi")) / F.lit(2)).cast(MEDIAN_SCALE_TYPE)
-    return out.select(*keys, median.alias("median"), "n")
+def global_median_value(df: DataFrame, value: str):
+    """The exact global median as a Python value (one aggregate job), or None."""
+    return global_median(df, value).first()["median"]
 
 
 def approx_median(

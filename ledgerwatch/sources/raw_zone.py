@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwatch.schemas import RAW_COLUMNS, RAW_SCHEMA
+from ledgerwatch.schemas import RAW_COLUMNS, RAW_SCHEMA, RAW_TEXT_COLUMNS
 from ledgerwatch.sources.versioned import new_version
 
 LANDINGS = "_landings"
 
-# CSV options shared by the writer and the reader so that text round-trips
-# exactly: no whitespace trimming, RFC 4180 quote escaping, empty text quoted
-# and null written as an empty field.
+# CSV options under which text round-trips exactly: no whitespace trimming,
+# RFC 4180 quote escaping, null as an empty field and empty text as `""`.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -28,9 +27,19 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
 }
+# The writer spells empty text as a quoted empty field. The reader maps a
+# quoted empty field to a private-use character (never export text) so that it
+# stays apart from null, then turns it back into empty text.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+EMPTY_MARK = "\ue000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK}
+
+
+def restore_empty_text(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Turn the reader's empty-text marker back into empty text."""
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in cols})
 
 
 class ExportMissingError(RuntimeError):
@@ -45,7 +54,7 @@ def land_raw_exports(raw: DataFrame, zone: str) -> str:
     """
     landing = new_version()
     rows = raw.select(*RAW_COLUMNS).withColumn("landing", F.lit(landing))
-    rows.write.options(**CSV_OPTIONS).partitionBy("dt", "landing").mode("append").csv(zone)
+    rows.write.options(**CSV_WRITE_OPTIONS).partitionBy("dt", "landing").mode("append").csv(zone)
     (
         rows.select(F.date_format("dt", "yyyy-MM-dd").alias("dt"), "landing")
         .distinct()
@@ -66,13 +75,8 @@ def _latest_landings(spark: SparkSession, zone: str, ds: str | None = None) -> d
 
 def _read_paths(spark: SparkSession, zone: str, paths: list[str]) -> DataFrame:
     schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("landing", T.StringType(), True)])
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("basePath", zone)
-        .csv(paths)
-        .select(*RAW_COLUMNS)
-    )
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("basePath", zone).csv(paths)
+    return restore_empty_text(df.select(*RAW_COLUMNS), RAW_TEXT_COLUMNS)
 
 
 def read_raw_exports(spark: SparkSession, zone: str) -> DataFrame:

@@ -19,20 +19,21 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwatch.operators.cleaning import clean_transactions, dedupe_by_key
 from ledgerwatch.operators.signals import signal_velocity
 from ledgerwatch.operators.star import build_star, star_join
-from ledgerwatch.schemas import RAW_COLUMNS, RAW_SCHEMA
-from ledgerwatch.sources.raw_zone import CSV_OPTIONS
+from ledgerwatch.schemas import RAW_COLUMNS, RAW_SCHEMA, RAW_TEXT_COLUMNS
+from ledgerwatch.sources.raw_zone import CSV_READ_OPTIONS, restore_empty_text
 
 
 def export_stream(spark: SparkSession, zone: str, files_per_trigger: int = 64) -> DataFrame:
     """The raw zone as a stream of export rows with their export date."""
     schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("landing", T.StringType(), True)])
-    return (
+    stream = (
         spark.readStream.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("maxFilesPerTrigger", files_per_trigger)
         .csv(zone)
         .select(*RAW_COLUMNS)
     )
+    return restore_empty_text(stream, RAW_TEXT_COLUMNS)
 
 
 def start_landing(
