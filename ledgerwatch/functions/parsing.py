@@ -22,45 +22,47 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+def timestamp_parts(trimmed: Column) -> Column:
+    """The numeric fields of trimmed time text, split on its separators."""
+    return F.split(trimmed, r"[-/ :]")
 
 
-def parse_timestamp(c: str | Column) -> Column:
+def parse_timestamp(c: str | Column, trimmed: Column | None = None, parts: Column | None = None) -> Column:
     """Parse export time text to `timestamp_ntz`, trying the year-first form first.
 
     Impossible dates, a `T` separator, fractions of seconds and seconds in the
-    day-first form give null. No time zone is involved at any point.
+    day-first form give null. No time zone is involved at any point. Each
+    value costs two pattern matches and one split; callers parsing many rows
+    pass ``trimmed`` and ``parts`` as precomputed columns so that neither is
+    evaluated more than once per row.
     """
-    text = trim_unicode(c)
-
-    def build(pattern: str, y: int, mo: int, d: int, h: int, mi: int, s: int | None) -> Column:
-        sec = _group(text, pattern, s) if s else F.lit(0)
-        ts = F.try_make_timestamp_ntz(
-            _group(text, pattern, y),
-            _group(text, pattern, mo),
-            _group(text, pattern, d),
-            _group(text, pattern, h),
-            _group(text, pattern, mi),
-            sec,
-        )
-        # make_timestamp rolls a 60th second into the next minute; reject it.
-        return F.when(text.rlike(pattern) & (sec < 60), ts)
-
-    return F.coalesce(
-        build(ISO_PATTERN, 1, 2, 3, 4, 5, 6),
-        build(DAY_FIRST_PATTERN, 3, 2, 1, 4, 5, None),
+    text = trimmed if trimmed is not None else trim_unicode(c)
+    if parts is None:
+        parts = timestamp_parts(text)
+
+    def part(i: int) -> Column:
+        return F.element_at(parts, i).try_cast("int")
+
+    # make_timestamp rolls a 60th second into the next minute; reject it.
+    iso = F.when(
+        text.rlike(ISO_PATTERN) & (part(6) < 60),
+        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+    )
+    day_first = F.when(
+        text.rlike(DAY_FIRST_PATTERN),
+        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
     )
+    return F.coalesce(iso, day_first)
 
 
-def parse_amount(c: str | Column, dtype: str = "decimal(18,6)") -> Column:
+def parse_amount(c: str | Column, dtype: str = "decimal(18,6)", trimmed: Column | None = None) -> Column:
     """Parse amount text as a decimal; anything that is not a number gives null."""
-    text = trim_unicode(c)
+    text = trimmed if trimmed is not None else trim_unicode(c)
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(dtype))
 
 
-def parse_tenure(c: str | Column) -> Column:
+def parse_tenure(c: str | Column, trimmed: Column | None = None) -> Column:
     """Parse tenure text such as `37` or `37.0` as an int; other text gives null."""
-    text = trim_unicode(c)
+    text = trimmed if trimmed is not None else trim_unicode(c)
     whole = F.regexp_replace(text, r"\.0*$", "")
     return F.when(text.rlike(WHOLE_PATTERN), whole.try_cast("int"))

@@ -12,8 +12,15 @@ NULL_TOKENS = ("", "nan", "na", "n/a", "null", "none")
 # Acronyms that title-casing breaks and that are restored to upper case.
 ACRONYMS = ("UK", "USA", "POS", "ATM")
 
-# Leading or trailing Unicode whitespace (tabs, no-break spaces and the like).
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000 to U+200A, line separator, paragraph separator, narrow
+# no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITESPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -21,8 +28,11 @@ def _col(c: str | Column) -> Column:
 
 
 def trim_unicode(c: str | Column) -> Column:
-    """Remove surrounding Unicode whitespace, not only ASCII spaces."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove surrounding Unicode whitespace, not only ASCII spaces.
+
+    A plain character-set trim: no regular expression runs per row.
+    """
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def is_null_token(c: str | Column) -> Column:
@@ -37,14 +47,18 @@ def null_if_token(c: str | Column) -> Column:
     return F.when(~is_null_token(col), col)
 
 
-def title_case(c: str | Column) -> Column:
+def title_case(c: str | Column, trimmed: Column | None = None) -> Column:
     """Trimmed and title-cased text, with the known acronyms restored."""
-    titled = F.initcap(trim_unicode(c))
+    titled = F.initcap(trimmed if trimmed is not None else trim_unicode(c))
     restore = {a.capitalize(): a for a in ACRONYMS}
     return F.coalesce(F.create_map(*[F.lit(x) for kv in restore.items() for x in kv])[titled], titled)
 
 
-def standardize_text(c: str | Column) -> Column:
-    """Trimmed, title-cased text with acronyms restored; null-like tokens give null."""
-    col = _col(c)
-    return F.when(~is_null_token(col), title_case(col))
+def standardize_text(c: str | Column, trimmed: Column | None = None) -> Column:
+    """Trimmed, title-cased text with acronyms restored; null-like tokens give null.
+
+    ``trimmed`` may pass the already trimmed text as a column, so that the trim
+    runs once per value.
+    """
+    text = trimmed if trimmed is not None else trim_unicode(c)
+    return F.when(_col(c).isNotNull() & ~F.lower(text).isin(*NULL_TOKENS), title_case(c, text))

@@ -28,6 +28,7 @@ from ledgerwatch.plans import clean_job, daily, star_job, warehouse
 from ledgerwatch.schemas import CATEGORICAL_COLUMNS, RAW_COLUMNS
 from ledgerwatch.session import job_root
 from ledgerwatch.sources import raw_zone, versioned
+from ledgerwatch.sources.fingerprint import content_fingerprint, derivation_tag
 from ledgerwatch.sources.tables import read_table, scan_catalog_table
 
 DEFAULT_THRESHOLD = 2
@@ -46,7 +47,8 @@ class Run:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.table("txn_export").select(*RAW_COLUMNS)
+        exports = read_table(self.spark, self.tables_dir, "txn_export", spread_rows=True)
+        return exports.select(*RAW_COLUMNS)
 
     @cached_property
     def standardized(self) -> DataFrame:
@@ -54,7 +56,27 @@ class Run:
 
     @cached_property
     def clean_result(self) -> clean_job.CleanResult:
-        return clean_job.clean_exports(self.spark, self.raw, f"{self.root}/clean")
+        """The cleaned table and its audit; reused when already published for
+        the same exports and code."""
+        tag = derivation_tag("clean", self.raw_fingerprint)
+        return clean_job.reuse_or_clean(self.spark, self.raw, self.shared_root, tag)
+
+    @cached_property
+    def shared_root(self) -> str:
+        """Folder of intermediates shared by all jobs over this input folder."""
+        return job_root(self.spark, self.tables_dir, "shared")
+
+    @cached_property
+    def raw_fingerprint(self) -> str:
+        return content_fingerprint(self.raw)
+
+    def _reused(self, name: str, tag: str, build) -> DataFrame:
+        """The published ``name`` built from the same inputs and code, or a
+        newly built and published one."""
+        found = versioned.latest_tagged(self.spark, self.shared_root, name, tag)
+        if found is not None:
+            return found
+        return versioned.publish(self.spark, self.shared_root, {name: build()}, tag=tag)[name]
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -76,9 +98,15 @@ class Run:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Scored transactions, materialized once in the job's folder."""
-        scored = S.score_signals(self.joined, with_diagnostics=True)
-        return versioned.publish(self.spark, f"{self.root}/scored", {"scored": scored})["scored"]
+        """Scored transactions (six signals, the foreign-country diagnostic and
+        all star attributes); reused when already published for the same inputs."""
+        tag = derivation_tag(
+            "scored",
+            self.raw_fingerprint,
+            content_fingerprint(self.table("location_loaded")),
+            content_fingerprint(self.table("channel_loaded")),
+        )
+        return self._reused("scored", tag, lambda: S.score_signals(self.joined, with_diagnostics=True))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -226,8 +254,9 @@ def merchant_modal_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned flat transaction table, written as a new version."""
-    return Run(spark, tables_dir, "clean_exports").clean
+    """The cleaned flat transaction table, written as a new version with the
+    audit of rows in, duplicates removed and rows out."""
+    return Run(spark, tables_dir, "clean_exports").clean_result.table
 
 
 # Star schema.
@@ -276,7 +305,7 @@ def curate_star_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = scan_catalog_table(spark, view)
     cleaned = clean_job.clean_exports(spark, raw, f"{run.root}/clean")
     written = star_job.build_star_files(spark, cleaned.table, f"{run.root}/star")
-    rows = [("raw_transactions", cleaned.rows_in)] + list(written.row_counts.items())
+    rows = [("raw_transactions", cleaned.rows_in), *written.row_counts.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -421,11 +450,8 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in, duplicates removed, rows out and rows per written star table."""
     run = Run(spark, tables_dir, "audit")
-    raw_rows = run.raw.count()
-    ids = run.raw.select("transaction_id").distinct().count()
-    rows = [("raw_rows", raw_rows), ("duplicates_removed", raw_rows - ids), ("clean_rows", run.clean_result.rows_out)]
-    rows += list(run.star_files.row_counts.items())
-    return spark.createDataFrame(rows, "stage string, row_count bigint")
+    stars = spark.createDataFrame(list(run.star_files.row_counts.items()), "stage string, row_count bigint")
+    return run.clean_result.audit.unionByName(stars)
 
 
 def check_non_negative_amount(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from ledgerwatch.functions import (
     standardize_text,
     trim_unicode,
 )
+from ledgerwatch.functions.parsing import timestamp_parts
 from ledgerwatch.operators.stats import approx_median, exact_median, first_by_order, mode_per_key
 from ledgerwatch.schemas import AMOUNT_TYPE, CATEGORICAL_COLUMNS, RAW_COLUMNS
 
@@ -33,8 +34,16 @@ CHANNEL_ACRONYMS = {"Pos": "POS", "Atm": "ATM"}
 
 
 def standardize_categoricals(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
-    """Trim, title-case and null-normalize the categorical columns in one projection."""
-    return df.withColumns({c: standardize_text(c) for c in cols})
+    """Trim, title-case and null-normalize the categorical columns.
+
+    The trimmed text is a helper column of its own projection, which the
+    optimizer keeps apart because the next projection uses it twice, so each
+    value is trimmed once.
+    """
+    helpers = {f"__trim_{c}": trim_unicode(c) for c in cols}
+    out = df.withColumns(helpers)
+    out = out.withColumns({c: standardize_text(c, F.col(f"__trim_{c}")) for c in cols})
+    return out.drop(*helpers)
 
 
 def trim_and_title(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
@@ -228,14 +237,27 @@ def canonicalize_risk_fields(df: DataFrame) -> DataFrame:
 
 
 def parse_export_columns(df: DataFrame) -> DataFrame:
-    """Typed view of standardized exports: time, amount and tenure parsed."""
-    return df.withColumns(
+    """Typed view of standardized exports: time, amount and tenure parsed.
+
+    Trimmed texts and the split time fields are helper columns computed once
+    per row in their own projections.
+    """
+    trimmed = {
+        "__t_ts": trim_unicode("transaction_datetime"),
+        "__t_amount": trim_unicode("amount"),
+        "__t_tenure": trim_unicode("customer_tenure_months"),
+    }
+    out = df.withColumns(trimmed).withColumn("__p_ts", timestamp_parts(F.col("__t_ts")))
+    out = out.withColumns(
         {
-            "transaction_datetime": parse_timestamp("transaction_datetime"),
-            "amount": parse_amount("amount"),
-            "customer_tenure_months": parse_tenure("customer_tenure_months"),
+            "transaction_datetime": parse_timestamp(
+                "transaction_datetime", F.col("__t_ts"), F.col("__p_ts")
+            ),
+            "amount": parse_amount("amount", trimmed=F.col("__t_amount")),
+            "customer_tenure_months": parse_tenure("customer_tenure_months", trimmed=F.col("__t_tenure")),
         }
     )
+    return out.drop(*trimmed, "__p_ts")
 
 
 def prepare_amounts(df: DataFrame, exact: bool = True) -> DataFrame:
@@ -243,7 +265,7 @@ def prepare_amounts(df: DataFrame, exact: bool = True) -> DataFrame:
     return fix_amount_sign(impute_amount_median(df, "amount", exact=exact, parsed=True))
 
 
-def clean_transactions(raw: DataFrame, exact: bool = True) -> DataFrame:
+def clean_transactions(raw: DataFrame, exact: bool = True, materialize: bool = True) -> DataFrame:
     """The full cleaning sequence, from raw export text to one typed row per id.
 
     Lookups that the order requires to see every exported row (global and
@@ -251,8 +273,16 @@ def clean_transactions(raw: DataFrame, exact: bool = True) -> DataFrame:
     the dedupe; the merchant and customer modes after it. The customer
     lookups share one aggregate table and one join, and both merchant modes
     share another.
+
+    With ``materialize`` the parsed rows and the deduplicated rows are
+    checkpointed to the session's checkpoint folder: the text is parsed once
+    although five lookups and the main pass read it, and the three consumers
+    of the dedupe (the rows and two mode lookups) read it back instead of each
+    replaying everything before it.
     """
     typed = parse_export_columns(standardize_categoricals(raw.select(*RAW_COLUMNS)))
+    if materialize:
+        typed = typed.checkpoint(eager=True)
     amounts = prepare_amounts(typed, exact=exact)
 
     per_customer = customer_medians(amounts, exact=exact).join(
@@ -280,6 +310,8 @@ def clean_transactions(raw: DataFrame, exact: bool = True) -> DataFrame:
         .select(*RAW_COLUMNS)
     )
     deduped = dedupe_by_key(filled, "transaction_id")
+    if materialize:
+        deduped = deduped.checkpoint(eager=True)
 
     merchant_modes = (
         deduped.where(F.col("merchant_id").isNotNull())

@@ -109,3 +109,17 @@ def publish(
         write_version(df, root, name, version, fmt=fmt)
     commit(spark, root, {name: version for name in frames}, tag=tag)
     return {name: spark.read.format(fmt).load(table_path(root, name, version)) for name in frames}
+
+
+def latest_tagged(spark: SparkSession, root: str, name: str, tag: str) -> DataFrame | None:
+    """The latest committed version of ``name`` whose commit carries ``tag``."""
+    log = commits(spark, root)
+    if log is None:
+        return None
+    rows = log.where((F.col("name") == name) & (F.col("tag") == tag)).agg(
+        F.max_by("version", "commit_id").alias("version")
+    ).collect()
+    version = rows[0]["version"] if rows else None
+    if version is None:
+        return None
+    return spark.read.parquet(table_path(root, name, version))
