@@ -319,35 +319,38 @@ def load_warehouse_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signal_geo_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.signal_geo_mismatch(Run(spark, tables_dir, "geo").joined).select("transaction_id", "geo_mismatch")
+    """Country differs from the customer's previous transaction at most 3 hours earlier."""
+    return _scored_cols(Run(spark, tables_dir, "geo"), "geo_mismatch")
 
 
 def signal_amount_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = S.signal_amount_anomaly(Run(spark, tables_dir, "amount_anomaly").joined)
-    return out.select("transaction_id", "amount_anomaly")
+    """Amount above five times the customer's median."""
+    return _scored_cols(Run(spark, tables_dir, "amount_anomaly"), "amount_anomaly")
 
 
 def signal_odd_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.signal_odd_hour(Run(spark, tables_dir, "odd_hour").joined).select("transaction_id", "odd_hour")
+    """Transaction between midnight and 5am."""
+    return _scored_cols(Run(spark, tables_dir, "odd_hour"), "odd_hour")
 
 
 def signal_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.signal_velocity(Run(spark, tables_dir, "velocity").joined).select("transaction_id", "velocity")
+    """Four or more of the customer's transactions in a trailing 60 minutes."""
+    return _scored_cols(Run(spark, tables_dir, "velocity"), "velocity")
 
 
 def signal_new_merchant_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = S.signal_new_merchant_high_value(Run(spark, tables_dir, "new_merchant").joined)
-    return out.select("transaction_id", "new_merchant_high_value")
+    """First visit to a merchant above three times the customer's median."""
+    return _scored_cols(Run(spark, tables_dir, "new_merchant"), "new_merchant_high_value")
 
 
 def signal_card_not_present(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = S.signal_card_not_present(Run(spark, tables_dir, "cnp").joined)
-    return out.select("transaction_id", "card_not_present")
+    """Online transaction."""
+    return _scored_cols(Run(spark, tables_dir, "cnp"), "card_not_present")
 
 
 def signal_foreign_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = S.signal_foreign_country(Run(spark, tables_dir, "foreign").joined)
-    return out.select("transaction_id", "foreign_country")
+    """Diagnostic: country differs from the home country; never part of the score."""
+    return _scored_cols(Run(spark, tables_dir, "foreign"), "foreign_country")
 
 
 def signal_soft_geo(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -265,6 +265,12 @@ def prepare_amounts(df: DataFrame, exact: bool = True) -> DataFrame:
     return fix_amount_sign(impute_amount_median(df, "amount", exact=exact, parsed=True))
 
 
+def typed_exports(raw: DataFrame) -> DataFrame:
+    """Standardized and parsed export rows (a row-wise step, so a subset of
+    rows can be cleaned from the typed rows of a larger set)."""
+    return parse_export_columns(standardize_categoricals(raw.select(*RAW_COLUMNS)))
+
+
 def clean_transactions(raw: DataFrame, exact: bool = True, materialize: bool = True) -> DataFrame:
     """The full cleaning sequence, from raw export text to one typed row per id.
 
@@ -280,9 +286,14 @@ def clean_transactions(raw: DataFrame, exact: bool = True, materialize: bool = T
     of the dedupe (the rows and two mode lookups) read it back instead of each
     replaying everything before it.
     """
-    typed = parse_export_columns(standardize_categoricals(raw.select(*RAW_COLUMNS)))
+    typed = typed_exports(raw)
     if materialize:
         typed = typed.checkpoint(eager=True)
+    return clean_typed(typed, exact=exact, materialize=materialize)
+
+
+def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True) -> DataFrame:
+    """:func:`clean_transactions` from rows already standardized and parsed."""
     amounts = prepare_amounts(typed, exact=exact)
 
     per_customer = customer_medians(amounts, exact=exact).join(
