@@ -106,7 +106,11 @@ class Run:
             content_fingerprint(self.table("location_loaded")),
             content_fingerprint(self.table("channel_loaded")),
         )
-        return self._reused("scored", tag, lambda: S.score_signals(self.joined, with_diagnostics=True))
+        # The four branches of scoring (instants, medians, first visits, rows)
+        # read one checkpoint of the star join instead of each re-joining it.
+        return self._reused(
+            "scored", tag, lambda: S.score_signals(self.joined.checkpoint(eager=True), with_diagnostics=True)
+        )
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -354,7 +358,8 @@ def signal_foreign_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signal_soft_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.signal_soft_geo(Run(spark, tables_dir, "soft_geo").joined).select("transaction_id", "soft_geo")
+    joined = Run(spark, tables_dir, "soft_geo").joined.checkpoint(eager=True)
+    return S.signal_soft_geo(joined).select("transaction_id", "soft_geo")
 
 
 def risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:

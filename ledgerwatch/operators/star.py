@@ -61,15 +61,11 @@ def number_members(
         ranked = distinct.withColumn("_n", F.row_number().over(Window.orderBy(value_col)))
         return ranked.select(F.format_string(fmt, "_n").alias(id_col), value_col)
     existing = existing.select(id_col, value_col)
-    top = existing.agg(
-        F.coalesce(F.max(F.substring(id_col, len(prefix) + 1, 64).try_cast("int")), F.lit(0)).alias("_top")
-    ).withColumn("_one", F.lit(1))
+    top = existing.agg(F.max(F.substring(id_col, len(prefix) + 1, 64).try_cast("int"))).first()[0] or 0
     new = distinct.join(existing, on=value_col, how="left_anti")
-    ranked = (
-        new.withColumn("_one", F.lit(1))
-        .join(F.broadcast(top), on="_one")
-        .withColumn("_n", F.col("_top") + F.row_number().over(Window.orderBy(value_col)))
-    )
+    # The new members of a small domain (countries, channels): numbering them
+    # in one ordered window touches a handful of rows.
+    ranked = new.withColumn("_n", F.lit(top) + F.row_number().over(Window.orderBy(value_col)))
     return existing.unionByName(ranked.select(F.format_string(fmt, "_n").alias(id_col), value_col))
 
 
