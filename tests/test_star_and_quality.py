@@ -70,6 +70,7 @@ def test_key_checks_find_violations(spark):
     fk = {r["check"]: r for r in Q.check_foreign_keys(star).collect()}
     assert fk["foreign_key_merchant_id"]["violations"] == 1
     assert fk["foreign_key_customer_id"]["passed"]
+    assert [r[0] for r in Q.new_members(star["fact_transactions"], star["dim_merchant"], "merchant_id").collect()] == ["M1"]
 
 
 def test_non_negative_fails_on_empty_fact(spark):
