@@ -350,6 +350,39 @@ SELECT transaction_id, count(*) AS copies,
   min(dt) AS first_dt, max(dt) AS last_dt
 FROM txn_export GROUP BY transaction_id HAVING count(*) > 1"""
 
+def _rate_by(group: str, alias: str) -> str:
+    return _with(CLEAN_CTES, STAR_CTES, SCORE_CTES) + f"""
+SELECT {group} AS {alias}, count(*) AS transactions, count(*) FILTER (WHERE is_fraud) AS fraud,
+  {_pct('count(*) FILTER (WHERE is_fraud)', 'count(*)')} AS fraud_rate
+FROM labelled GROUP BY 1"""
+
+
+FRAUD_RATE_BY_HOUR = _rate_by("CAST(hour(transaction_datetime) AS INTEGER)", "hour")
+
+FRAUD_RATE_BY_COUNTRY = _rate_by("country", "country")
+
+FRAUD_RATE_BY_AMOUNT_BAND = _rate_by(
+    "CASE WHEN amount IS NULL THEN NULL WHEN amount < 10 THEN '<10' WHEN amount < 50 THEN '10-50' "
+    "WHEN amount < 100 THEN '50-100' WHEN amount < 250 THEN '100-250' WHEN amount < 1000 THEN '250-1000' "
+    "ELSE '1000+' END",
+    "amount_band",
+)
+
+FRAUD_RATE_BY_CATEGORY = _with(CLEAN_CTES, STAR_CTES, SCORE_CTES) + f"""
+SELECT category, count(*) AS transactions, count(*) FILTER (WHERE is_fraud) AS fraud,
+  {_pct('count(*) FILTER (WHERE is_fraud)', 'count(*)')} AS fraud_rate,
+  (count(*) FILTER (WHERE is_fraud) / count(*)) / min(CASE WHEN count(*) FILTER (WHERE is_fraud) > 0
+    THEN count(*) FILTER (WHERE is_fraud) / count(*) END) OVER () AS ratio_to_lowest
+FROM labelled GROUP BY category"""
+
+MISSED_FRAUD_REPORT = _with(CLEAN_CTES, STAR_CTES, SCORE_CTES) + """
+SELECT transaction_id, fraud_type, risk_score,
+  list_filter([CASE WHEN geo_mismatch THEN 'geo_mismatch' END, CASE WHEN amount_anomaly THEN 'amount_anomaly' END,
+    CASE WHEN odd_hour THEN 'odd_hour' END, CASE WHEN velocity THEN 'velocity' END,
+    CASE WHEN new_merchant_high_value THEN 'new_merchant_high_value' END,
+    CASE WHEN card_not_present THEN 'card_not_present' END], lambda x: x IS NOT NULL) AS signals
+FROM labelled WHERE is_fraud AND risk_score < 2"""
+
 REFERENCE_SQL = {
     "standardize_categoricals": STANDARDIZE_CATEGORICALS,
     "parse_transaction_times": PARSE_TRANSACTION_TIMES,
@@ -364,6 +397,11 @@ REFERENCE_SQL = {
     "detection_by_fraud_type": DETECTION_BY_FRAUD_TYPE,
     "fraud_rate_by_channel": FRAUD_RATE_BY_CHANNEL,
     "overall_fraud_rate": OVERALL_FRAUD_RATE,
+    "fraud_rate_by_hour": FRAUD_RATE_BY_HOUR,
+    "fraud_rate_by_country": FRAUD_RATE_BY_COUNTRY,
+    "fraud_rate_by_amount_band": FRAUD_RATE_BY_AMOUNT_BAND,
+    "fraud_rate_by_category": FRAUD_RATE_BY_CATEGORY,
+    "missed_fraud_report": MISSED_FRAUD_REPORT,
     "daily_kpi_summary": DAILY_KPI_SUMMARY,
     "late_arrival_report": LATE_ARRIVAL_REPORT,
     "duplicate_conflict_report": DUPLICATE_CONFLICT_REPORT,
