@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import connected_components
-from ledgerwatch.llm.groups import by_group
+from ledgerwatch.llm.groups import by_group, in_blocks
 from ledgerwatch.llm.storage import stored
 
 THRESHOLD = 0.93
@@ -146,14 +146,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
         F.expr(f"k % {probes} = 0").alias("home"),
         F.xxhash64("label", "bytes", F.expr(f"k div {probes}"), "cell").alias("key"),
     )
-    sizes = found.groupBy("key").agg(F.count("*").alias("n"), F.max("home").alias("any_home")).where("n > 1 and any_home").drop("any_home")
-    members = found.join(stored(sizes, "cell-sizes"), "key").withColumn("blocks", F.expr(f"(n - 1) div {BLOCK_ROWS} + 1"))
-    members = members.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    # A group holds one block, whose pairs all count, or two, of which only the pairs across count.
-    members = members.select(
-        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("group"),
-        "vec_id", "at", "home", "block", (F.col("block") == F.col("other")).alias("same"),
-    )
+    members = in_blocks(found, "key", "vec_id", BLOCK_ROWS)
     ready = members.join(hashed.select("vec_id", "vector", "codes"), "vec_id")
     compared = ready.repartition("group").sortWithinPartitions("group").mapInArrow(
         by_group("group", functools.partial(_compare, threshold=threshold)), "vec_id long, links long, low long"

@@ -1,4 +1,5 @@
-"""Streams the rows of a partition in whole groups to a function on Arrow batches."""
+"""Comparing rows within groups of any size: large groups are cut into blocks, and every
+pair of blocks is a group of its own, so no task holds more than two blocks."""
 
 from __future__ import annotations
 
@@ -6,6 +7,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerwatch.llm.storage import stored
 
 
 def by_group(key: str, work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch | None]):
@@ -41,3 +46,17 @@ def by_group(key: str, work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBat
                 yield out
 
     return run
+
+
+def in_blocks(members: DataFrame, key: str, row: str, most_rows: int, useful: str = "n > 1") -> DataFrame:
+    """Split the groups of ``key`` into blocks of about ``most_rows`` rows and pair them.
+
+    Adds ``group``, ``block`` and ``same``. Rows of a group with ``same`` belong to one block; otherwise
+    to two, of which only pairs across blocks are still to be compared. Groups that fail
+    ``useful``, a condition on their number of rows ``n``, are left out.
+    """
+    sizes = stored(members.groupBy(key).agg(F.count("*").alias("n")).where(useful), "group-sizes")
+    split = members.join(sizes, key).withColumn("blocks", F.expr(f"(n - 1) div {most_rows} + 1"))
+    split = split.withColumn("block", F.pmod(F.xxhash64(row), "blocks")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    group = F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))
+    return split.withColumns({"group": group, "same": F.col("block") == F.col("other")}).drop("n", "blocks", "other", key)

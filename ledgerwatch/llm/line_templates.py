@@ -100,7 +100,7 @@ def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFra
     gone = F.col("dropped_numbers")
     split = F.split("text", "\n", -1)
     kept = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(F.filter(split, lambda _, k: ~F.array_contains(gone, k)), "\n"))
-    out = docs.join(dropped, same, "left")
+    out = docs.join(dropped.hint("merge"), same, "left")  # sorts both sides, whatever their sizes
     counts = {"lines": F.size(split), "dropped_lines": F.coalesce(F.size(gone), F.lit(0))}
     names = [F.col(c) if c != "text" else kept.alias("text") for c in docs.columns if c not in counts]
     return out.select(*names, F.when(F.col("text").isNull(), 0).otherwise(counts["lines"]).alias("lines"), F.when(gone.isNull(), 0).otherwise(counts["dropped_lines"]).alias("dropped_lines"))

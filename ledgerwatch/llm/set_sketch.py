@@ -11,14 +11,17 @@ below the threshold, and the full sets decide.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import connected_components
+from ledgerwatch.llm.groups import by_group, in_blocks
 from ledgerwatch.llm.storage import stored
 from ledgerwatch.llm.words import mix, shingle_hashes, text_bytes, text_slices, word_hashes
 
@@ -26,6 +29,7 @@ WIDTH = 5
 PERCENT = 85
 REGISTERS = 256
 BAND_ROWS = 8
+BLOCK_SETS = 2000
 BASE = 1.001
 RATE = 20.0
 TOP = 2**16 - 1
@@ -134,6 +138,34 @@ def _likely(percent: float):
     return keep
 
 
+def _join_parts(batch: pa.RecordBatch, groups: np.ndarray, percent: int) -> pa.RecordBatch | None:
+    """Links that connect parts of a bucket with each other, one for each connection."""
+    ids, parts, blocks, same = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("set_id", "part", "block", "same"))
+    shingles, out = batch.column("shingles"), []
+    for start, end in zip(groups[:-1], groups[1:]):
+        part = parts[start:end].copy()
+        names, counts = np.unique(part, return_counts=True)
+        if len(names) < 2:
+            continue
+        sets = shingles.slice(start, end - start)
+        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(sets).to_numpy())])
+        known, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        sizes, marked = np.diff(offsets), np.zeros(len(known), dtype=np.uint8)
+        for i in np.flatnonzero(part != names[counts.argmax()]):  # any pair of parts has a side outside the largest
+            own = codes[offsets[i] : offsets[i + 1]]
+            marked[own] = 1
+            common = np.add.reduceat(marked[codes], offsets[:-1], dtype=np.int64)
+            marked[own] = 0
+            linked = 100 * common >= percent * (sizes + sizes[i] - common)
+            if not same[start]:
+                linked &= blocks[start:end] != blocks[start + i]
+            for j in np.flatnonzero(linked & (part != part[i])):
+                if part[j] != part[i]:
+                    out.append((ids[start + i], ids[start + j]))
+                    part[part == part[j]] = part[i]
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)], ["a", "b"]) if out else None
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -163,7 +195,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # The sets themselves are made again for those documents only that met another.
     wanted = met.select("set_id").distinct()
-    texts = docs.select(F.col("doc_id").alias("set_id"), "text").join(wanted, "set_id", "left_semi")
+    # Sorting both sides holds for any number of them, so the plan is the same at every size.
+    texts = docs.select(F.col("doc_id").alias("set_id"), "text").join(wanted.hint("merge"), "set_id", "left_semi")
     texts = texts.mapInArrow(_shingle_sets, "set_id long, shingles array<long>").where("size(shingles) > 0")
     shingles = stored(texts, "shingles")
 
@@ -181,10 +214,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     placed = met.select("bucket", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.select("bucket", "set_id", F.coalesce("component", "set_id").alias("part"))
     apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    placed = stored(placed.join(apart, "bucket", "left_semi"), "open-buckets")
-    other = placed.select("bucket", F.col("set_id").alias("b"), F.col("part").alias("part_b"))
-    rest = placed.withColumnRenamed("set_id", "a").join(other, "bucket").where("a < b and part != part_b").select("a", "b").distinct()
-    links = links.unionByName(confirmed(rest.join(near, ["a", "b"], "left_anti")))
+    placed = in_blocks(placed.join(apart, "bucket", "left_semi"), "bucket", "set_id", BLOCK_SETS)
+    placed = placed.join(shingles, "set_id").repartition("group").sortWithinPartitions("group")
+    more = placed.mapInArrow(by_group("group", functools.partial(_join_parts, percent=percent)), "a long, b long")
+    links = links.unionByName(stored(more, "joined-parts"))
 
     parts = stored(connected_components(links), "components").withColumnRenamed("node", "set_id")
     classes = stored(sets.select("key", "key_2", "set_id").join(parts, "set_id", "left").select("key", "key_2", F.coalesce("component", "set_id").alias("component")), "classes")
@@ -199,4 +232,4 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     Of each group the document with the smallest ``doc_id`` stays.
     """
     extra = similar_documents(docs, percent).where("not kept").select(F.col("doc_id").alias("extra_doc_id")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["extra_doc_id"], "left_anti")
+    return docs.join(extra.hint("merge"), docs["doc_id"] == extra["extra_doc_id"], "left_anti")

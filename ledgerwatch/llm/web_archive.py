@@ -157,7 +157,8 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [len(index)]})
 
     rows = pages.select("page_id", "url", "html", F.sha1(html).alias("payload_digest"), F.octet_length(html).cast("long").alias("payload_bytes"))
-    rows = rows.join(revisits, (rows["page_id"] == revisits["revisit_id"]) & (rows["payload_digest"] == revisits["revisit_digest"]), "left")
+    # Sorting both sides holds for any number of revisits, so the plan is the same at every size.
+    rows = rows.join(revisits.hint("merge"), (rows["page_id"] == revisits["revisit_id"]) & (rows["payload_digest"] == revisits["revisit_digest"]), "left")
     rows = rows.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html"))).drop("revisit_id", "revisit_digest")
     return stored(rows.mapInArrow(write, "path string, records long"), "packages")
 
