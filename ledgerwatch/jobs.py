@@ -28,7 +28,8 @@ from ledgerwatch.plans import clean_job, daily, star_job, warehouse
 from ledgerwatch.schemas import CATEGORICAL_COLUMNS, RAW_COLUMNS
 from ledgerwatch.session import job_root
 from ledgerwatch.sources import raw_zone, versioned
-from ledgerwatch.sources.fingerprint import content_fingerprint, derivation_tag
+from ledgerwatch.sources.fingerprint import derivation_tag, files_fingerprint
+from ledgerwatch.sources.scratch import stored
 from ledgerwatch.sources.tables import read_table, scan_catalog_table
 
 DEFAULT_THRESHOLD = 2
@@ -47,8 +48,7 @@ class Run:
 
     @cached_property
     def raw(self) -> DataFrame:
-        exports = read_table(self.spark, self.tables_dir, "txn_export", spread_rows=True)
-        return exports.select(*RAW_COLUMNS)
+        return self.table("txn_export").select(*RAW_COLUMNS)
 
     @cached_property
     def standardized(self) -> DataFrame:
@@ -58,17 +58,19 @@ class Run:
     def clean_result(self) -> clean_job.CleanResult:
         """The cleaned table and its audit; reused when already published for
         the same exports and code."""
-        tag = derivation_tag("clean", self.raw_fingerprint)
-        return clean_job.reuse_or_clean(self.spark, self.raw, self.shared_root, tag)
+        return clean_job.reuse_or_clean(self.spark, self.raw, self.shared_root, self.clean_tag)
+
+    @cached_property
+    def clean_tag(self) -> str:
+        return derivation_tag("clean", self.fingerprint("txn_export"))
 
     @cached_property
     def shared_root(self) -> str:
         """Folder of intermediates shared by all jobs over this input folder."""
         return job_root(self.spark, self.tables_dir, "shared")
 
-    @cached_property
-    def raw_fingerprint(self) -> str:
-        return content_fingerprint(self.raw)
+    def fingerprint(self, name: str) -> str:
+        return files_fingerprint(self.spark, f"{self.tables_dir.rstrip('/')}/{name}.parquet")
 
     def _reused(self, name: str, tag: str, build) -> DataFrame:
         """The published ``name`` built from the same inputs and code, or a
@@ -102,14 +104,12 @@ class Run:
         all star attributes); reused when already published for the same inputs."""
         tag = derivation_tag(
             "scored",
-            self.raw_fingerprint,
-            content_fingerprint(self.table("location_loaded")),
-            content_fingerprint(self.table("channel_loaded")),
+            *(self.fingerprint(t) for t in ("txn_export", "location_loaded", "channel_loaded")),
         )
         # The four branches of scoring (instants, medians, first visits, rows)
         # read one checkpoint of the star join instead of each re-joining it.
         return self._reused(
-            "scored", tag, lambda: S.score_signals(self.joined.checkpoint(eager=True), with_diagnostics=True)
+            "scored", tag, lambda: S.score_signals(stored(self.joined, "star-join"), with_diagnostics=True)
         )
 
     @cached_property
@@ -260,7 +260,8 @@ def merchant_modal_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned flat transaction table, written as a new version with the
     audit of rows in, duplicates removed and rows out."""
-    return Run(spark, tables_dir, "clean_exports").clean_result.table
+    run = Run(spark, tables_dir, "clean_exports")
+    return clean_job.clean_exports(spark, run.raw, run.shared_root, run.clean_tag).table
 
 
 # Star schema.
@@ -270,6 +271,11 @@ def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.dim_customer(Run(spark, tables_dir, "dim_customer").clean)
 
 
+def customer_dim_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per customer, settling conflicting attributes by majority."""
+    return D.resolve_customers(Run(spark, tables_dir, "customer_resolution").clean)
+
+
 def dim_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.dim_merchant(Run(spark, tables_dir, "dim_merchant").clean)
 
@@ -314,9 +320,12 @@ def curate_star_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_warehouse_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full load of the star into typed warehouse tables behind key checks."""
+    """Full load of the star into typed warehouse tables behind key checks, with
+    one row per customer and no row for a missing merchant."""
     run = Run(spark, tables_dir, "warehouse_full")
-    return warehouse.load_warehouse_full(spark, run.star_files.tables, f"{run.root}/warehouse")
+    merchants = run.star_files.tables["dim_merchant"].where(F.col("merchant_id").isNotNull())
+    star = run.star_files.tables | {"dim_customer": D.resolve_customers(run.clean), "dim_merchant": merchants}
+    return warehouse.load_warehouse_full(spark, star, f"{run.root}/warehouse")
 
 
 # Signals and scores.
@@ -358,7 +367,7 @@ def signal_foreign_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signal_soft_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    joined = Run(spark, tables_dir, "soft_geo").joined.checkpoint(eager=True)
+    joined = Run(spark, tables_dir, "soft_geo").joined
     return S.signal_soft_geo(joined).select("transaction_id", "soft_geo")
 
 
@@ -403,6 +412,26 @@ def overall_fraud_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.overall_fraud_rate(Run(spark, tables_dir, "overall").labelled)
 
 
+def fraud_pattern_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of signals ranked by the share of fraud among their transactions."""
+    return E.fraud_pattern_ranking(Run(spark, tables_dir, "patterns").labelled)
+
+
+def fraud_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of attributes with more fraud than the overall rate explains, worst first."""
+    return E.fraud_hotspots(Run(spark, tables_dir, "hotspots").labelled)
+
+
+def alert_outcomes_by_day(
+    spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD, as_of: str | None = None
+) -> DataFrame:
+    """Per alert day, how many alerts were fraud by what was known on ``as_of``."""
+    run = Run(spark, tables_dir, "outcomes")
+    return E.alert_outcomes_by_day(
+        run.scored, run.table("fraud_key"), run.table("fraud_key_dates"), as_of or run.latest_export_date(), threshold
+    )
+
+
 def fraud_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.fraud_rate_by_hour(Run(spark, tables_dir, "by_hour").labelled)
 
@@ -478,7 +507,7 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.check_foreign_keys(Run(spark, tables_dir, "check_fk").star_files.tables)
 
 
-def check_daily_volume(spark: SparkSession, tables_dir: str, low: int = 1, high: int = 1_000_000_000) -> DataFrame:
+def check_daily_volume(spark: SparkSession, tables_dir: str, low: int | None = 1, high: int | None = None) -> DataFrame:
     return Q.check_daily_volume(Run(spark, tables_dir, "check_volume").star["fact_transactions"], low, high)
 
 
@@ -531,9 +560,15 @@ def upsert_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versioned.publish(spark, run.root, {"fact_transactions": merged})["fact_transactions"]
 
 
+def warehouse_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What loading today's fact would add, correct or find missing."""
+    run = Run(spark, tables_dir, "changes")
+    return P.warehouse_change_report(run.table("fact_loaded"), _incoming_fact(run))
+
+
 def upsert_customer_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, tables_dir, "upsert_customer")
-    merged = warehouse.upsert(run.table("customer_loaded"), run.star["dim_customer"], "customer_id")
+    merged = warehouse.upsert(run.table("customer_loaded"), stored(D.resolve_customers(run.clean), "customers"), "customer_id")
     return versioned.publish(spark, run.root, {"dim_customer": merged})["dim_customer"]
 
 
@@ -549,10 +584,13 @@ def reconcile_fact_to_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.reconcile_fact_to_export(merged, run.clean)
 
 
-def run_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily run for the latest export date; returns the check report."""
+def run_daily_load(
+    spark: SparkSession, tables_dir: str, ds: str | None = None, low: int | None = None, high: int | None = None
+) -> DataFrame:
+    """Daily run for export date ``ds``, by default the latest; returns the check report."""
     run = Run(spark, tables_dir, "daily")
-    result = daily.run_daily_load(spark, run.raw, run.latest_export_date(), f"{run.root}/warehouse", run.seed())
+    ds = ds or run.latest_export_date()
+    result = daily.run_daily_load(spark, run.raw, ds, f"{run.root}/warehouse", run.seed(), low, high)
     return result.report
 
 

@@ -25,6 +25,7 @@ from ledgerwatch.functions import (
 from ledgerwatch.functions.parsing import timestamp_parts
 from ledgerwatch.operators.stats import approx_median, exact_median, first_by_order, mode_per_key
 from ledgerwatch.schemas import AMOUNT_TYPE, CATEGORICAL_COLUMNS, RAW_COLUMNS
+from ledgerwatch.sources.scratch import stored
 
 UNKNOWN = "Unknown"
 COUNTRY_COLUMNS = ("transaction_country", "customer_home_country")
@@ -134,6 +135,7 @@ def repair_scale_errors(
     """Divide by ``divisor``, once, any amount strictly above ``factor`` times its
     key's median; rows with a null key are never changed."""
     med = customer_medians(df, key, col, exact)
+    med = stored(med, "customer-medians")
     return df.join(med, on=key, how="left").withColumn(col, _scale_repair(col, factor, divisor)).drop(
         "_median"
     )
@@ -152,7 +154,7 @@ def merchant_modal_country(
 
 def fill_from_key_mode(df: DataFrame, key: str, col: str) -> DataFrame:
     """A null ``col`` takes its key's most frequent non-null value; present values stay."""
-    modes = mode_per_key(df, key, col, name="_mode")
+    modes = stored(mode_per_key(df, key, col, name="_mode"), "modes")
     return df.join(modes, on=key, how="left").withColumn(
         col, F.coalesce(F.col(col), F.col("_mode"))
     ).drop("_mode")
@@ -180,7 +182,7 @@ def fill_tenure_from_customer(
     """Missing tenure takes the customer's value from its earliest row having one,
     earliest by ``order`` and then the value itself."""
     out = df if parsed else df.withColumn(col, parse_tenure(col))
-    first = first_by_order(out, key, col, [*order, col], name="_first")
+    first = stored(first_by_order(out, key, col, [*order, col], name="_first"), "first-values")
     return out.join(first, on=key, how="left").withColumn(
         col, F.coalesce(F.col(col), F.col("_first"))
     ).drop("_first")
@@ -211,23 +213,15 @@ def recover_merchant_category(
     df: DataFrame, key: str = "merchant_id", col: str = "merchant_category", sentinel: str = UNKNOWN
 ) -> DataFrame:
     """Every row of a merchant takes its most frequent known category, ignoring
-    the sentinel; a merchant without one gets the sentinel. Null keys keep their
-    own value (or the sentinel)."""
-    modes = mode_per_key(df, key, col, exclude_value=sentinel, name="_mode")
-    return df.join(modes, on=key, how="left").withColumn(
-        col,
-        F.when(F.col(key).isNull(), F.coalesce(F.col(col), F.lit(sentinel))).otherwise(
-            F.coalesce(F.col("_mode"), F.lit(sentinel))
-        ),
-    ).drop("_mode")
+    the sentinel; a merchant without one gets the sentinel, and so do rows with a null key."""
+    modes = stored(mode_per_key(df, key, col, exclude_value=sentinel, name="_mode"), "modes")
+    return df.join(modes, on=key, how="left").withColumn(col, F.coalesce("_mode", F.lit(sentinel))).drop("_mode")
 
 
 def canonicalize_by_mode(df: DataFrame, key: str, col: str) -> DataFrame:
-    """Every row of a non-null key takes the key's most frequent non-null value."""
-    modes = mode_per_key(df, key, col, name="_mode")
-    return df.join(modes, on=key, how="left").withColumn(
-        col, F.when(F.col(key).isNull(), F.col(col)).otherwise(F.col("_mode"))
-    ).drop("_mode")
+    """Every row takes its key's most frequent non-null value; rows with a null key get null."""
+    modes = stored(mode_per_key(df, key, col, name="_mode"), "modes")
+    return df.join(modes, on=key, how="left").withColumn(col, F.col("_mode")).drop("_mode")
 
 
 def canonicalize_risk_fields(df: DataFrame) -> DataFrame:
@@ -280,20 +274,19 @@ def clean_transactions(raw: DataFrame, exact: bool = True, materialize: bool = T
     lookups share one aggregate table and one join, and both merchant modes
     share another.
 
-    With ``materialize`` the parsed rows and the deduplicated rows are
-    checkpointed to the session's checkpoint folder: the text is parsed once
-    although five lookups and the main pass read it, and the three consumers
-    of the dedupe (the rows and two mode lookups) read it back instead of each
-    replaying everything before it.
+    With ``materialize`` the parsed rows, the deduplicated rows and every
+    lookup are stored as Parquet: the text is parsed once, each lookup reads
+    only its own columns, and joins on a hot card or merchant can be split.
     """
     typed = typed_exports(raw)
     if materialize:
-        typed = typed.checkpoint(eager=True)
+        typed = stored(typed, "typed-exports")
     return clean_typed(typed, exact=exact, materialize=materialize)
 
 
 def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True) -> DataFrame:
     """:func:`clean_transactions` from rows already standardized and parsed."""
+    keep = stored if materialize else lambda df, _: df
     amounts = prepare_amounts(typed, exact=exact)
 
     per_customer = customer_medians(amounts, exact=exact).join(
@@ -307,7 +300,8 @@ def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True)
         on="customer_id",
         how="full",
     )
-    country = mode_per_key(amounts, "merchant_id", "transaction_country", name="_country")
+    per_customer = keep(per_customer, "customer-lookup")
+    country = keep(mode_per_key(amounts, "merchant_id", "transaction_country", name="_country"), "merchant-country")
     filled = (
         amounts.join(per_customer, on="customer_id", how="left")
         .join(country, on="merchant_id", how="left")
@@ -320,9 +314,7 @@ def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True)
         )
         .select(*RAW_COLUMNS)
     )
-    deduped = dedupe_by_key(filled, "transaction_id")
-    if materialize:
-        deduped = deduped.checkpoint(eager=True)
+    deduped = keep(dedupe_by_key(filled, "transaction_id"), "deduplicated")
 
     merchant_modes = (
         deduped.where(F.col("merchant_id").isNotNull())
@@ -334,23 +326,16 @@ def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True)
             F.mode("merchant_risk_tier", True).alias("_tier"),
         )
     )
-    segment = mode_per_key(deduped, "customer_id", "customer_risk_segment", name="_segment")
-    has_merchant = F.col("merchant_id").isNotNull()
-    has_customer = F.col("customer_id").isNotNull()
+    merchant_modes = keep(merchant_modes, "merchant-modes")
+    segment = keep(mode_per_key(deduped, "customer_id", "customer_risk_segment", name="_segment"), "customer-segment")
     return (
         deduped.join(merchant_modes, on="merchant_id", how="left")
         .join(segment, on="customer_id", how="left")
         .withColumns(
             {
-                "merchant_category": F.when(
-                    has_merchant, F.coalesce("_category", F.lit(UNKNOWN))
-                ).otherwise(F.coalesce("merchant_category", F.lit(UNKNOWN))),
-                "merchant_risk_tier": F.when(has_merchant, F.col("_tier")).otherwise(
-                    F.col("merchant_risk_tier")
-                ),
-                "customer_risk_segment": F.when(has_customer, F.col("_segment")).otherwise(
-                    F.col("customer_risk_segment")
-                ),
+                "merchant_category": F.coalesce("_category", F.lit(UNKNOWN)),
+                "merchant_risk_tier": F.col("_tier"),
+                "customer_risk_segment": F.col("_segment"),
             }
         )
         .select(*RAW_COLUMNS)

@@ -8,6 +8,7 @@ bands) are small domains, so the final windows over group rows stay tiny.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -278,3 +279,84 @@ def daily_kpi_summary(scored: DataFrame, flag_threshold: int = 2) -> DataFrame:
         .withColumn("online_pct", pct("_online", "transactions"))
         .select("txn_date", "transactions", "total_amount", "flagged", "online_pct", "customers")
     )
+
+
+def fraud_pattern_ranking(labelled: DataFrame) -> DataFrame:
+    """Each set of signals firing together with its fraud rate and rank.
+
+    There are at most 64 patterns, so the totals and ranks over them are windows of
+    a few rows. Equal unrounded rates share a rank.
+    """
+    pattern = F.coalesce(F.nullif(F.array_join(signal_names(), "+"), F.lit("")), F.lit("none"))
+    counts = labelled.groupBy(pattern.alias("pattern"), F.size(signal_names()).alias("signal_count")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if("is_fraud").alias("fraud")
+    )
+    exact = F.col("fraud").cast("decimal(18,0)") / F.col("transactions").cast("decimal(18,0)")
+    return counts.select(
+        "pattern",
+        "signal_count",
+        "transactions",
+        "fraud",
+        pct("fraud", "transactions").alias("fraud_rate"),
+        pct("fraud", F.sum("fraud").over(Window.partitionBy())).alias("fraud_share"),
+        F.rank().over(Window.orderBy(exact.desc())).alias("rank"),
+    )
+
+
+def fraud_hotspots(labelled: DataFrame) -> DataFrame:
+    """Pairs of channel, category, country, hour and amount band by excess fraud.
+
+    Rows are counted once per combination of all five values and only these counts
+    are spread over the ten pairs. Excess is what exceeds the overall fraud rate; comparing
+    ``fraud * N - transactions * F`` as whole numbers ranks it without rounding.
+    """
+    dimensions = {
+        "channel": F.col("channel_type"),
+        "category": F.col("category"),
+        "country": F.col("country"),
+        "hour": F.hour("transaction_datetime").cast("string"),
+        "amount_band": amount_band(F.col("amount")),
+    }
+    counts = labelled.groupBy(*[c.alias(n) for n, c in dimensions.items()]).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_fraud").alias("f")
+    )
+    pairs = F.array(
+        *[
+            F.struct(F.lit(a).alias("dimension_1"), F.col(a).alias("value_1"), F.lit(b).alias("dimension_2"), F.col(b).alias("value_2"))
+            for a, b in combinations(dimensions, 2)
+        ]
+    )
+    keys = ["dimension_1", "value_1", "dimension_2", "value_2"]
+    cells = counts.select(F.inline(pairs), "n", "f").groupBy(*keys).agg(F.sum("n").alias("transactions"), F.sum("f").alias("fraud"))
+    total = labelled.agg(F.count(F.lit(1)).alias("_n"), F.count_if("is_fraud").alias("_f"))
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    scaled = whole("fraud") * whole("_n") - whole("transactions") * whole("_f")
+    return cells.crossJoin(total).withColumn("_excess", scaled).select(
+        *keys,
+        "transactions",
+        "fraud",
+        pct("fraud", "transactions").alias("fraud_rate"),
+        F.round(F.col("_excess") / whole("_n"), 2).cast("decimal(22,2)").alias("excess_fraud"),
+        F.rank().over(Window.orderBy(F.col("_excess").desc())).alias("rank"),
+    )
+
+
+def alert_outcomes_by_day(
+    scored: DataFrame, labels: DataFrame, confirmed_on: DataFrame, as_of: str, threshold: int = 2
+) -> DataFrame:
+    """Alerts per day with the outcomes known on the date ``as_of``.
+
+    An alert without a label counts as genuine; one whose label was confirmed later, or at
+    an unknown date, is pending.
+    """
+    known = labels.select("transaction_id", "is_fraud").join(confirmed_on, "transaction_id", "left")
+    alerts = scored.where((F.col("risk_score") >= threshold) & F.col("transaction_datetime").isNotNull())
+    alerts = alerts.select("transaction_id", F.to_date("transaction_datetime").alias("alert_date"))
+    decided = F.coalesce(F.col("confirmed_on") <= F.to_date(F.lit(as_of)), F.lit(False))
+    pending = F.col("is_fraud").isNotNull() & ~decided
+    days = alerts.join(known, "transaction_id", "left").groupBy("alert_date").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(F.col("is_fraud") & decided).alias("confirmed"),
+        F.count_if(pending).alias("pending"),
+    )
+    return days.withColumn("precision_pct", pct("confirmed", F.col("alerts") - F.col("pending")))

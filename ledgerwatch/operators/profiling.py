@@ -143,3 +143,24 @@ def reconcile_fact_to_export(fact: DataFrame, clean: DataFrame) -> DataFrame:
     return out.withColumn(
         "matched", (F.col("export_rows") == F.col("fact_rows")) & (F.col("export_amount") == F.col("fact_amount"))
     )
+
+
+def warehouse_change_report(before: DataFrame, after: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Fact rows that are added, changed or absent when ``after`` replaces ``before``.
+
+    Both are joined once by key; rows equal on both sides are left out.
+    """
+    columns = [c for c in after.columns if c != key]
+    side = lambda df, name: df.select(F.col(key), F.struct(*columns).alias(name))
+    both = side(before, "old").join(side(after, "new"), key, "full")
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]
+    changed = F.filter(F.array(*differs), lambda c: c.isNotNull())
+    missing = F.col("old").isNull() | F.col("new").isNull()
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "absent").otherwise("changed")
+    return both.select(
+        key,
+        change.alias("change"),
+        F.when(missing, F.array().cast("array<string>")).otherwise(changed).alias("changed_columns"),
+        F.col("old.amount").alias("amount_before"),
+        F.col("new.amount").alias("amount_after"),
+    ).where((F.col("change") != "changed") | (F.size("changed_columns") > 0))

@@ -95,10 +95,13 @@ def _features(
         pair_first = (
             timed.groupBy("customer_id", "merchant_id")
             .agg(F.min(F.struct("_t", "transaction_id")).alias("_f"))
-            .groupBy("customer_id", F.col("_f._t").alias("_t"))
-            .agg(F.collect_list(F.col("_f.transaction_id")).alias("_first_ids"))
+            .select(
+                F.col("customer_id").alias("_f_customer"),
+                F.col("merchant_id").alias("_f_merchant"),
+                F.col("_f._t").alias("_f_t"),
+                F.col("_f.transaction_id").alias("_first_id"),
+            )
         )
-        inst = inst.join(pair_first, on=keys, how="left")
     inst = inst.drop("_n")
 
     rows = timed
@@ -108,15 +111,19 @@ def _features(
             {"_rn": F.row_number().over(instant), "_lag_country": F.lag("country").over(instant)}
         )
     rows = rows.join(inst, on=keys, how="left")
+    if first:  # each row meets one first visit at most
+        visit = F.col("customer_id") == F.col("_f_customer")
+        visit &= F.col("merchant_id").eqNullSafe(F.col("_f_merchant")) & (F.col("_t") == F.col("_f_t"))
+        rows = rows.join(pair_first, visit, "left").drop("_f_customer", "_f_merchant", "_f_t")
     derived = {}
     if geo:
         opens = F.col("_rn") == 1
         derived["_prev_t"] = F.when(opens, F.col("_prev_t_i")).otherwise(F.col("_t"))
         derived["_prev_country"] = F.when(opens, F.col("_prev_country_i")).otherwise(F.col("_lag_country"))
     if first:
-        derived["_first"] = F.coalesce(F.array_contains("_first_ids", F.col("transaction_id")), F.lit(False))
+        derived["_first"] = F.coalesce(F.col("transaction_id") == F.col("_first_id"), F.lit(False))
     rows = rows.withColumns(derived) if derived else rows
-    rows = rows.drop("_rn", "_lag_country", "_prev_t_i", "_prev_country_i", "_first_ids")
+    rows = rows.drop("_rn", "_lag_country", "_prev_t_i", "_prev_country_i", "_first_id")
 
     untimed = base.where(~timed_cond)
     if med is not None:

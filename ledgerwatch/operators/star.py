@@ -2,10 +2,8 @@
 
 Location and channel ids are stable: given the loaded dimension, existing
 members keep their id and new members are numbered after the highest one, so
-loading a new country never renumbers the fact. Dimensions whose size is bounded
-by a fixed domain (countries, channels, calendar dates) are broadcast; customer
-and merchant dimensions grow with the data and are joined by key, leaving the
-strategy to adaptive execution.
+loading a new country never renumbers the fact. No dimension is assumed to be
+small: adaptive execution broadcasts those that are, by their measured size.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.schemas import STORED_AMOUNT_TYPE
+from ledgerwatch.sources.scratch import stored
 
 STAR_ORDER = ("fact_transactions", "dim_customer", "dim_merchant", "dim_location", "dim_channel", "dim_date")
 
@@ -30,6 +29,21 @@ def dim_customer(clean: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def resolve_customers(clean: DataFrame) -> DataFrame:
+    """One row per non-null customer: each attribute on its own is the customer's
+    most frequent non-null value, ties taking the smallest."""
+    return (
+        clean.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.mode("account_type", True).alias("account_type"),
+            F.mode("customer_home_country", True).alias("home_country"),
+            F.mode(F.col("customer_tenure_months").cast("int"), True).alias("tenure_months"),
+            F.mode("customer_risk_segment", True).alias("risk_segment"),
+        )
+    )
+
+
 def dim_merchant(clean: DataFrame) -> DataFrame:
     """One row per (merchant, category, risk tier) with the modal transaction
     country, computed in the same aggregate."""
@@ -103,8 +117,8 @@ def dim_date(clean: DataFrame) -> DataFrame:
 def fact_transactions(clean: DataFrame, locations: DataFrame, channels: DataFrame) -> DataFrame:
     """One row per cleaned transaction with dimension keys, date id, time of day
     and amount rounded half-up to cents. Unresolved keys stay null."""
-    loc = F.broadcast(locations.select("location_id", F.col("country").alias("_country")))
-    ch = F.broadcast(channels.select("channel_id", F.col("channel_type").alias("_channel")))
+    loc = locations.select("location_id", F.col("country").alias("_country"))
+    ch = channels.select("channel_id", F.col("channel_type").alias("_channel"))
     ts = F.col("transaction_datetime")
     return (
         clean.join(loc, clean["transaction_country"] == loc["_country"], "left")
@@ -168,7 +182,7 @@ def star_join(star: dict[str, DataFrame]) -> DataFrame:
     """The fact joined to all dimensions, one row per fact row, with the
     transaction timestamp rebuilt from date id and time of day."""
     fact = star["fact_transactions"]
-    customers = one_row_per_customer(star["dim_customer"])
+    customers = stored(one_row_per_customer(star["dim_customer"]), "customers")
     merchants = (
         star["dim_merchant"]
         .where(F.col("merchant_id").isNotNull())
@@ -181,8 +195,9 @@ def star_join(star: dict[str, DataFrame]) -> DataFrame:
             F.col("_m.country").alias("merchant_country"),
         )
     )
-    locations = F.broadcast(star["dim_location"].select("location_id", "country"))
-    channels = F.broadcast(star["dim_channel"].select("channel_id", "channel_type"))
+    merchants = stored(merchants, "merchants")
+    locations = star["dim_location"].select("location_id", "country")
+    channels = star["dim_channel"].select("channel_id", "channel_type")
     return (
         fact.join(locations, on="location_id", how="left")
         .join(channels, on="channel_id", how="left")

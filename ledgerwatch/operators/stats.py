@@ -121,11 +121,6 @@ def global_median(df: DataFrame, value: str) -> DataFrame:
     return _pick_middle(ranked, [])
 
 
-def global_median_value(df: DataFrame, value: str):
-    """The exact global median as a Python value (one aggregate job), or None."""
-    return global_median(df, value).first()["median"]
-
-
 def approx_median(
     df: DataFrame, value: str, keys: Sequence[str] = (), accuracy: int = 10000
 ) -> DataFrame:

@@ -149,12 +149,11 @@ mtier AS {_mode('dedup', 'merchant_id', 'merchant_risk_tier')},
 cseg AS {_mode('dedup', 'customer_id', 'customer_risk_segment')},
 clean AS (
   SELECT d.transaction_id, d.customer_id, d.merchant_id,
-    CASE WHEN d.merchant_id IS NULL THEN coalesce(d.merchant_category, 'Unknown')
-         ELSE coalesce(mc.mode, 'Unknown') END AS merchant_category,
-    CASE WHEN d.merchant_id IS NULL THEN d.merchant_risk_tier ELSE mt.mode END AS merchant_risk_tier,
+    coalesce(mc.mode, 'Unknown') AS merchant_category,
+    mt.mode AS merchant_risk_tier,
     d.transaction_country, d.channel, d.transaction_datetime, d.amount, d.account_type,
     d.customer_home_country, d.customer_tenure_months,
-    CASE WHEN d.customer_id IS NULL THEN d.customer_risk_segment ELSE s.mode END AS customer_risk_segment,
+    s.mode AS customer_risk_segment,
     d.dt
   FROM dedup d
   LEFT JOIN mcat mc ON d.merchant_id = mc.merchant_id

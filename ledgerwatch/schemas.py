@@ -47,7 +47,6 @@ CLEAN_SCHEMA_DDL = (
     "transaction_datetime timestamp_ntz, amount decimal(18,6), account_type string, "
     "customer_home_country string, customer_tenure_months int, customer_risk_segment string, dt date"
 )
-CLEAN_COLUMNS = RAW_COLUMNS
 
 FACT_DDL = (
     "transaction_id string, customer_id string, merchant_id string, location_id string, "
@@ -62,7 +61,6 @@ DIM_CHANNEL_DDL = "channel_id string, channel_type string"
 DIM_DATE_DDL = (
     "date_id string, full_date date, month int, quarter int, day_of_week string, is_weekend boolean"
 )
-FRAUD_KEY_DDL = "transaction_id string, is_fraud boolean, fraud_type string"
 
 # Star tables with their declared schema and primary key, dimensions first so
 # that loading in this order never leaves a fact row without its dimension.
@@ -83,8 +81,3 @@ FACT_FOREIGN_KEYS = {
     "channel_id": "dim_channel",
     "date_id": "dim_date",
 }
-
-
-def ddl_columns(ddl: str) -> list[str]:
-    """Column names of a DDL string such as ``"a string, b int"``."""
-    return [part.strip().split(" ")[0] for part in ddl.split(",")]

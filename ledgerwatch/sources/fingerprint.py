@@ -1,4 +1,4 @@
-"""Content fingerprints of inputs, so derived tables are rebuilt only when their
+"""Fingerprints of input files, so derived tables are rebuilt only when their
 inputs or the code that derives them change."""
 
 from __future__ import annotations
@@ -6,23 +6,17 @@ from __future__ import annotations
 import hashlib
 import pathlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-_NULL = "\u0000"
-
-
-def content_fingerprint(df: DataFrame) -> str:
-    """Row count plus an order-independent sum of per-row hashes, computed by
-    one distributed aggregate (map-side combined, one row to the driver)."""
-    cells = [F.coalesce(F.col(c).cast("string"), F.lit(_NULL)) for c in df.columns]
-    row_hash = F.xxhash64(*[F.concat(F.lit(f"{i}:"), c) for i, c in enumerate(cells)])
-    row = df.agg(
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of change of the files of a table, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(row_hash.cast("decimal(38,0)")).alias("s"),
-        F.sum((row_hash % 1000003).cast("decimal(38,0)")).alias("m"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("s"),
     ).first()
-    return f"{row['n']}-{row['s']}-{row['m']}"
+    return f"{row['n']}-{row['s']}"
 
 
 def _code_digest() -> str:

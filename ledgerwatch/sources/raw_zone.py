@@ -65,8 +65,13 @@ def land_raw_exports(raw: DataFrame, zone: str) -> str:
     return landing
 
 
+def landing_log(spark: SparkSession, zone: str) -> DataFrame:
+    """Every completed landing: its export date and id."""
+    return spark.read.schema("dt string, landing string").json(f"{zone.rstrip('/')}/{LANDINGS}")
+
+
 def _latest_landings(spark: SparkSession, zone: str, ds: str | None = None) -> dict[str, str]:
-    log = spark.read.schema("dt string, landing string").json(f"{zone.rstrip('/')}/{LANDINGS}")
+    log = landing_log(spark, zone)
     if ds is not None:
         log = log.where(F.col("dt") == ds)
     latest = log.groupBy("dt").agg(F.max("landing").alias("landing"))

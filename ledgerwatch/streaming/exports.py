@@ -18,9 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.operators.cleaning import clean_transactions, dedupe_by_key
 from ledgerwatch.operators.signals import signal_velocity
-from ledgerwatch.operators.star import build_star, star_join
 from ledgerwatch.schemas import RAW_COLUMNS, RAW_SCHEMA, RAW_TEXT_COLUMNS
-from ledgerwatch.sources.raw_zone import CSV_READ_OPTIONS, restore_empty_text
+from ledgerwatch.sources.raw_zone import CSV_READ_OPTIONS, landing_log, restore_empty_text
 
 
 def export_stream(spark: SparkSession, zone: str, files_per_trigger: int = 64) -> DataFrame:
@@ -31,7 +30,7 @@ def export_stream(spark: SparkSession, zone: str, files_per_trigger: int = 64) -
         .options(**CSV_READ_OPTIONS)
         .option("maxFilesPerTrigger", files_per_trigger)
         .csv(zone)
-        .select(*RAW_COLUMNS)
+        .select(*RAW_COLUMNS, "landing")
     )
     return restore_empty_text(stream, RAW_TEXT_COLUMNS)
 
@@ -57,7 +56,9 @@ def run_landing(spark: SparkSession, zone: str, table: str, checkpoint: str) ->
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(table).select(*RAW_COLUMNS)
+    # A date landed again replaces its earlier landings; unlogged ones were interrupted.
+    latest = landing_log(spark, zone).groupBy(F.to_date("dt").alias("dt")).agg(F.max("landing").alias("landing"))
+    return spark.read.parquet(table).join(latest, ["dt", "landing"], "left_semi").select(*RAW_COLUMNS)
 
 
 def landed_transactions(landed: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def daily_totals(landed: DataFrame) -> DataFrame:
 def velocity_alerts(landed: DataFrame, min_count: int = 4, minutes: int = 60) -> DataFrame:
     """Transactions of the cleaned history on which the velocity signal fires,
     with the customer's trailing count."""
-    joined = star_join(build_star(clean_transactions(landed)))
+    joined = clean_transactions(landed)
     return (
         signal_velocity(joined, min_count, minutes)
         .where(F.col("velocity"))
