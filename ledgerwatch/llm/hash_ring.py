@@ -25,7 +25,7 @@ def ring_places(spark, shards: int, replicas: int = REPLICAS, cells: int = CELLS
     """Home shard of each ``cell``: the next place clockwise, with its ``place`` number."""
     stands = (
         spark.range(shards * replicas)
-        .select((F.col("id") % shards).cast("int").alias("shard"), F.pmod(F.xxhash64(F.lit("place"), "id"), F.lit(cells)).alias("cell"))
+        .select(F.expr(f"id div {replicas}").cast("int").alias("shard"), F.pmod(F.xxhash64(F.lit("place"), "id"), F.lit(cells)).alias("cell"))
         .groupBy("cell")
         .agg(F.min("shard").alias("home"))
     )

@@ -88,7 +88,7 @@ def scan_separators(files: DataFrame, separator: int = END_OF_TEXT, block_ids: i
     carried = found.select(
         "path",
         "block",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(before), F.lit(0)).alias("open_since"),
+        F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before), F.lit(0)).alias("open_since"),
         F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("ended"),
     )
     return (
