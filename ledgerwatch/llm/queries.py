@@ -35,7 +35,7 @@ def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_plane_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as compressed token ids and list them from the files."""
     files = token_planes.write_planes(table(spark, tables_dir, "documents"), default_tokenizer())
-    return token_planes.corpus_positions(files).select("doc_id", "start", "n_tokens", token_planes.crc32_of("ids"))
+    return token_planes.read_planes(files).select("doc_id", "start", "n_tokens", token_planes.crc32_of("ids"))
 
 
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

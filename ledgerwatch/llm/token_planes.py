@@ -28,7 +28,7 @@ from ledgerwatch.llm.tokens import END_ID, encoded
 MAGIC = b"TPLANES1"
 BLOCK_IDS = 1 << 16
 WRITTEN = "part int, path string, documents long, tokens long"
-READ = "part int, doc_id long, file_start long, n_tokens long, ids binary"
+READ = "doc_id long, start long, n_tokens long, ids binary"
 BATCH_BYTES = 8 << 20
 
 
@@ -132,17 +132,19 @@ def write_planes(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
 
 
 def read_planes(files: DataFrame) -> DataFrame:
-    """The documents of files written by :func:`write_planes`: ``part``,
-    ``doc_id``, ``file_start`` (ids before it in its file), ``n_tokens`` and ``ids``
-    (little-endian unsigned 32-bit)."""
+    """The documents of files written by :func:`write_planes`, read back: ``doc_id``, ``start``
+    (ids of all documents before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit).
+
+    Only the table of files, one row each, is summed in one task; each file's sum goes with its path.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, path in zip(batch.column("part").to_pylist(), batch.column("path").to_pylist()):
+            for base, path in zip(batch.column("base").to_pylist(), batch.column("path").to_pylist()):
                 rows, size = [], 0
                 with open_for_ranges(path) as source:
                     for doc_id, start, ids in PlaneReader(source).documents():
-                        rows.append((part, doc_id, start, len(ids), ids.tobytes()))
+                        rows.append((doc_id, base + start, len(ids), ids.tobytes()))
                         size += ids.nbytes
                         if size > BATCH_BYTES:
                             yield _rows(rows)
@@ -150,28 +152,14 @@ def read_planes(files: DataFrame) -> DataFrame:
                 if rows:
                     yield _rows(rows)
 
-    each = files.select("part", "path").repartition(max(1, files.count()))
-    return each.mapInArrow(read, READ)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = files.select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
+    return placed.repartition(max(1, files.count())).mapInArrow(read, READ)
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["part", "doc_id", "file_start", "n_tokens", "ids"]
-    )
-
-
-def corpus_positions(files: DataFrame) -> DataFrame:
-    """Read the files back and place each document in the whole corpus.
-
-    Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and
-    ``ids``. Only the table of files, one row each, is summed in one task.
-    """
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = files.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
-    return read_planes(files).join(bases, "part").select(
-        "doc_id", (F.col("base") + F.col("file_start")).alias("start"), "n_tokens", "ids"
-    )
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["doc_id", "start", "n_tokens", "ids"])
 
 
 def crc32_of(ids: str) -> F.Column:

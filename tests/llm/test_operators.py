@@ -61,7 +61,7 @@ def test_token_files_round_trip(spark, corpus):
         expected[k] = (start, ids.tobytes())
         start += len(ids)
     docs = frame(spark, corpus)
-    found = token_planes.corpus_positions(token_planes.write_planes(docs, default_tokenizer())).collect()
+    found = token_planes.read_planes(token_planes.write_planes(docs, default_tokenizer())).collect()
     assert {r["doc_id"]: (r["start"], bytes(r["ids"])) for r in found} == expected
     files = token_scan.write_flat(docs, default_tokenizer())
     counts = token_scan.name_documents(token_scan.scan_separators(files, block_ids=97), files).collect()
