@@ -10,28 +10,10 @@ import re
 import uuid
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.session import checkpoint_root
+from ledgerwatch.sources.scratch import new_folder, stored
 
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder name on shared storage; nothing is created yet."""
-    return f"{checkpoint_root(spark)}/ledgerwatch/llm/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def stored(df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to shared storage and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks that were
-    running, and joins against the result have a shuffle of their own, which
-    adaptive execution can split when a key is hot.
-    """
-    path = new_folder(df.sparkSession, name)
-    if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["create", "new_file", "new_folder", "open_for_ranges", "open_store", "stored"]
 
 
 def open_store(path: str) -> tuple[pafs.FileSystem, str]:
