@@ -95,7 +95,7 @@ def test_components_of_a_long_path(spark):
 def test_embedding_links_equal_brute_force(spark, monkeypatch):
     centres = RNG.normal(size=(6, 16))
     rows = [(k, (centres[k % 6] + RNG.normal(size=16) * 0.12).tolist(), k % 2 if k % 11 else None) for k in range(90)]
-    rows += [(90, None, 1), (91, [0.0] * 16, 1), (92, [float("nan")] * 16, 1), (93, [1.0, None], 1), (94, [], 1), (95, rows[1][1], 1)]
+    rows += [(90, None, 1), (91, [0.0] * 16, 1), (92, [float("nan")] * 16, 1), (93, [1.0, None], 1), (94, [], 1), *((k, rows[1][1], 1) for k in range(95, 110))]  # copies
     monkeypatch.setattr(embedding_links, "BLOCK_ROWS", 7)  # several blocks in a cell
     found = embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
     good = {i: (np.array(v, np.float32).astype(float), y) for i, v, y in rows if y is not None and v and None not in v and np.isfinite(v).all() and any(v)}
