@@ -24,7 +24,7 @@ from ledgerwatch.operators import star as D
 from ledgerwatch.operators.models import fraud_classifier as train_fraud_classifier
 from ledgerwatch.operators.models import signal_weight_model as train_signal_weights
 from ledgerwatch.operators.stats import approx_median
-from ledgerwatch.plans import clean_job, daily, star_job, warehouse
+from ledgerwatch.plans import clean_job, daily, exchange, star_job, warehouse
 from ledgerwatch.schemas import CATEGORICAL_COLUMNS, RAW_COLUMNS
 from ledgerwatch.session import job_root
 from ledgerwatch.sources import raw_zone, versioned
@@ -276,6 +276,11 @@ def customer_dim_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.resolve_customers(Run(spark, tables_dir, "customer_resolution").clean)
 
 
+def customer_dim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per customer and period in which the attributes stayed the same."""
+    return D.customer_history(_deduped(Run(spark, tables_dir, "customer_history")))
+
+
 def dim_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.dim_merchant(Run(spark, tables_dir, "dim_merchant").clean)
 
@@ -307,6 +312,18 @@ def build_star_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Run(spark, tables_dir, "star_files").star_files.tables["fact_transactions"]
 
 
+def exchange_star_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned table and the star written as CSV and read back; returns the cleaned table.
+
+    Shows three rows of the customer and merchant dimensions, for a quick look at what was handed over.
+    """
+    run = Run(spark, tables_dir, "exchange")
+    read = exchange.exchange_csv(spark, {"transactions": run.clean, **run.star_files.tables}, f"{run.root}/csv")
+    for name in ("dim_customer", "dim_merchant"):
+        read[name].show(3, truncate=False)
+    return read["transactions"]
+
+
 def curate_star_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw table read by catalog name to six curated Parquet tables, with counts."""
     run = Run(spark, tables_dir, "curate")

@@ -44,6 +44,45 @@ def resolve_customers(clean: DataFrame) -> DataFrame:
     )
 
 
+def customer_history(exports: DataFrame) -> DataFrame:
+    """Customer dimension with history, from export rows with one row per transaction.
+
+    On every export date a customer's attributes are the most frequent values so far, ties to the
+    smallest. A row covers the dates over which all of them stayed the same: ``valid_from`` to
+    ``valid_to``, which is null for the current one. Rows without a customer are left out.
+
+    Rows are counted per customer, date and value first, so the windows hold a few
+    rows per customer and date, however active a customer is.
+    """
+    sources = {"account_type": "account_type", "home_country": "customer_home_country", "risk_segment": "customer_risk_segment"}
+    pairs = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(source).alias("value")) for name, source in sources.items()])
+    daily = (
+        exports.where("customer_id is not null")
+        .select("customer_id", "dt", F.inline(pairs))
+        .groupBy("customer_id", "attribute", "value", "dt")
+        .agg(F.count("*").alias("n"))
+    )
+    so_far = F.sum("n").over(Window.partitionBy("customer_id", "attribute", "value").orderBy("dt"))
+    # Counts only grow, so the leader on a date is the highest count seen up to then.
+    lead_order = F.when(F.col("value").isNotNull(), F.struct((-F.col("so_far")).alias("order"), "value"))
+    leader = F.min(lead_order).over(Window.partitionBy("customer_id", "attribute").orderBy("dt"))
+    leaders = daily.withColumn("so_far", so_far).withColumn("leader", leader["value"])
+    states = leaders.groupBy("customer_id", "dt").agg(
+        *[F.max(F.when(F.col("attribute") == name, F.col("leader"))).alias(name) for name in sources]
+    )
+    by_date = Window.partitionBy("customer_id").orderBy("dt")
+    state = F.struct(*sources)
+    changed = F.lag("dt").over(by_date).isNull() | ~state.eqNullSafe(F.lag(state).over(by_date))
+    versions = states.withColumn("changed", changed).where("changed").withColumn("next", F.lead("dt").over(by_date))
+    return versions.select(
+        "customer_id",
+        F.col("dt").alias("valid_from"),
+        F.date_sub("next", 1).alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
+        *sources,
+    )
+
+
 def dim_merchant(clean: DataFrame) -> DataFrame:
     """One row per (merchant, category, risk tier) with the modal transaction
     country, computed in the same aggregate."""
