@@ -3,7 +3,7 @@
 The tree sorts lines by their number of words, then by their leading words. Below that a
 line is taken as it stands and, if long enough, also with one third of its remaining words
 left open. Words with a digit are always open, so page numbers, dates and ids do not tell lines
-apart. A template that occurs in several documents among different neighbours is boilerplate.
+apart. A template that occurs in several documents, near copies counted once, is boilerplate.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.set_sketch import similar_documents
 from ledgerwatch.llm.storage import stored
 from ledgerwatch.llm.words import mix, text_bytes, text_slices, word_hashes
 
@@ -22,6 +23,7 @@ LEADING = 3
 OPEN_PARTS = 3
 SHORTEST_OPEN = 9
 DOCUMENTS = 3
+ALIKE = 80  # percent of shingles that near copies share
 DIGIT = np.zeros(256, dtype=bool)
 DIGIT[48:58] = True
 
@@ -63,44 +65,47 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, offsets = text_bytes(batch.column("text").slice(first, last - first))
             lines, texts = line_offsets(data, offsets)
             found, _ = templates(data, lines)
-            own, starts = found[:, 0], np.searchsorted(texts, np.arange(last - first))
-            same = texts[1:] == texts[:-1]
-            before, after = np.zeros_like(own), np.zeros_like(own)
-            before[1:][same], after[:-1][same] = own[:-1][same], own[1:][same]
+            starts = np.searchsorted(texts, np.arange(last - first))
             row, way = np.nonzero(found)
+            template, again = found[row, way], np.ones(len(row), dtype=bool)
+            again[np.unique(mix(template ^ mix(texts[row].astype(np.uint64))), return_index=True)[1]] = False
             rows = pa.array(first + texts[row])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c).take(rows) for c in ("doc_id", "text_key")]
-                + [pa.array((row - starts[texts[row]]).astype(np.int32)), pa.array(found[row, way].view(np.int64)), pa.array(mix(before + mix(after))[row].view(np.int64))],
-                ["doc_id", "text_key", "line", "template", "around"],
+                [batch.column(c).take(rows) for c in ("doc_id", "row_key")]
+                + [pa.array((row - starts[texts[row]]).astype(np.int32)), pa.array(template.view(np.int64)), pa.array(again)],
+                ["doc_id", "row_key", "line", "template", "again"],
             )
 
 
 def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs across documents.
 
-    A template recurs if it stands among at least ``documents`` different pairs of
-    neighbouring lines; whole copies of a document are thus left to near-duplicate removal. Its
-    first occurrence, by ``doc_id`` and line, stays, so nothing is lost from the corpus. All
+    A template recurs if at least ``documents`` documents hold it; copies and near copies of a
+    document count as one. It stays where it first occurs in the document with the smallest
+    ``doc_id``, so nothing is lost from the corpus, and likewise in the copies of that document:
+    copies stay alike and are thus left to near-duplicate removal. All
     columns are returned as they came, with ``lines`` and ``dropped_lines`` added or replaced.
     Null texts stay null and blank lines stay. A text that loses all its lines is empty.
     Rows with equal ids and texts are treated alike, a null id counts as the smallest.
     """
-    text_key, nobody = F.xxhash64("text"), F.lit(-(2**63)).cast("long")
-    keyed = docs.select(F.coalesce("doc_id", nobody).alias("doc_id"), text_key.alias("text_key"), "text")
-    lines = keyed.mapInArrow(_line_rows, "doc_id long, text_key long, line int, template long, around long")
-    lines = stored(lines, "lines")
-    place = F.struct("doc_id", "text_key", "line")
-    surroundings = lines.groupBy("template", "around").agg(F.min(place).alias("first"))
-    recurring = surroundings.groupBy("template").agg(F.count("*").alias("n"), F.min("first").alias("first")).where(F.col("n") >= documents)
-    dropped = lines.join(stored(recurring.select("template", "first"), "templates"), "template").where(place != F.col("first"))
-    dropped = dropped.groupBy(F.col("doc_id").alias("dropped_doc_id"), F.col("text_key").alias("dropped_text_key")).agg(F.collect_set("line").alias("dropped_numbers"))
-    dropped = stored(dropped, "dropped-lines")
-    same = (F.coalesce(docs["doc_id"], nobody) == dropped["dropped_doc_id"]) & (F.xxhash64(docs["text"]) == dropped["dropped_text_key"])
+    row_key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(F.coalesce("doc_id", F.lit(-(2**63)).cast("long")).alias("doc_id"), row_key.alias("row_key"), "text")
+    lines = stored(keyed.mapInArrow(_line_rows, "doc_id long, row_key long, line int, template long, again boolean"), "lines")
+    # Near copies can only lower the count, so most templates are out before those are known.
+    common = lines.where("not again").groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= documents)
+    lines = stored(lines.join(stored(common.select("template"), "common-templates"), "template"), "common-lines")
+    copies = similar_documents(docs.select(row_key.alias("doc_id"), "text"), ALIKE)
+    copies = stored(copies.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("original")).distinct(), "copies")
+    lines = stored(lines.join(copies, "row_key"), "lines-of-originals")
+    holders = lines.where("not again").groupBy("template", "original").agg(F.min("doc_id").alias("doc_id"))
+    recurring = holders.groupBy("template").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "original")).alias("first")).where(F.col("n") >= documents)
+    recurring = stored(recurring.select("template", F.col("first.original").alias("first")), "templates")
+    dropped = lines.join(recurring, "template").where("again or original != first")
+    dropped = stored(dropped.groupBy(F.col("row_key").alias("dropped_key")).agg(F.collect_set("line").alias("dropped_numbers")), "dropped-lines")
     gone = F.col("dropped_numbers")
     split = F.split("text", "\n", -1)
     kept = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(F.filter(split, lambda _, k: ~F.array_contains(gone, k)), "\n"))
-    out = docs.join(dropped.hint("merge"), same, "left")  # sorts both sides, whatever their sizes
+    out = docs.join(dropped.hint("merge"), F.xxhash64(docs["doc_id"], docs["text"]) == dropped["dropped_key"], "left")  # sorts both sides, whatever their sizes
     counts = {"lines": F.size(split), "dropped_lines": F.coalesce(F.size(gone), F.lit(0))}
     names = [F.col(c) if c != "text" else kept.alias("text") for c in docs.columns if c not in counts]
     return out.select(*names, F.when(F.col("text").isNull(), 0).otherwise(counts["lines"]).alias("lines"), F.when(gone.isNull(), 0).otherwise(counts["dropped_lines"]).alias("dropped_lines"))

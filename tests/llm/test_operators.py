@@ -180,6 +180,22 @@ def test_recurring_lines_are_dropped_after_their_first_document(spark):
     assert found[13]["text"] == ""
 
 
+def test_recurring_lines_are_found_among_the_same_neighbours(spark):
+    header, block = ["The archive of the harbour town", "Open to all who can read"], ["First rule of the house", "Second rule is much like it", "Third rule ends the list"]
+    own = [prose(90) for _ in range(4)]
+    rows = [(k, "\n".join([*header, own[k], "", "A notice set off by blank lines", "", own[k][::-1], *block])) for k in range(4)]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(frame(spark, rows)).collect()}
+    assert found == {0: rows[0][1], **{k: "\n".join([own[k], "", "", own[k][::-1]]) for k in range(1, 4)}}
+
+
+def test_copies_of_a_document_keep_their_lines(spark):
+    parts = [prose(60) for _ in range(6)]
+    text = "\n".join(parts)
+    rows = [(0, text), (1, text), *((k, "\n".join([edited(parts[0], 1), *parts[1:]])) for k in range(2, 7)), (7, prose(60))]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(frame(spark, rows)).collect()}
+    assert found == dict(rows)
+
+
 def test_pipeline_stages_keep_columns_and_bear_odd_tables(spark, corpus, tmp_path):
     junk = [(100 + k, "BUY!! NOW!! $$$ %%%\n### !!! WIN!! BIG!!" * 3) for k in range(6)]
     item = prose(40)
