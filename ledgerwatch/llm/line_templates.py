@@ -3,11 +3,13 @@
 The tree sorts lines by their number of words, then by their leading words. Below that a
 line is taken as it stands and, if long enough, also with one third of its remaining words
 left open. Words with a digit are always open, so page numbers, dates and ids do not tell lines
-apart. A template that occurs in several documents, near copies counted once, is boilerplate.
+apart. A template that occurs in several documents, near copies counted once, is boilerplate. For long lines, and for runs of lines that are long
+together, the second document is enough.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.set_sketch import similar_documents
 from ledgerwatch.llm.storage import stored
-from ledgerwatch.llm.words import mix, text_bytes, text_slices, word_hashes
+from ledgerwatch.llm.words import BASE, mix, powers, text_bytes, text_slices, word_hashes
 
 LEADING = 3
 OPEN_PARTS = 3
 SHORTEST_OPEN = 9
 DOCUMENTS = 3
+LONG = 50  # words that no two documents share by chance
+LONG_DOCUMENTS = 2
 ALIKE = 80  # percent of shingles that near copies share
 DIGIT = np.zeros(256, dtype=bool)
 DIGIT[48:58] = True
@@ -59,28 +63,55 @@ def templates(data: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return sums, counts
 
 
-def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def long_runs(own: np.ndarray, counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, last line and hash of the shortest runs of several lines with ``LONG`` words.
+
+    There is one from each line on and one up to each line, so that together they cover
+    every longer passage to both its ends. Blank lines within a run do not count.
+    """
+    full = np.flatnonzero(counts)
+    own, texts, ends = own[full], texts[full], np.cumsum(counts[full])
+    starts, each = ends - counts[full], np.arange(len(full))
+    first = np.concatenate([each, np.searchsorted(starts, ends - LONG, side="right") - 1])
+    last = np.concatenate([np.searchsorted(ends, starts + LONG), each])
+    inside = (first >= 0) & (last < len(full))
+    first, last = first[inside], last[inside]
+    several = (first < last) & (texts[first] == texts[last])
+    first, last = np.unique(np.stack([first[several], last[several]]), axis=1)
+    back = np.full(len(full) + 1, pow(int(BASE), -1, 2**64), dtype=np.uint64)
+    back[0] = 1
+    total = np.concatenate([[np.uint64(0)], np.cumsum(own * powers(len(full)), dtype=np.uint64)])
+    hashes = (total[last + 1] - total[first]) * np.multiply.accumulate(back)[first]
+    return full[first], full[last], mix(hashes + (last - first).astype(np.uint64))
+
+
+def _line_rows(batches: Iterator[pa.RecordBatch], documents: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in text_slices(batch.column("text")):
             data, offsets = text_bytes(batch.column("text").slice(first, last - first))
             lines, texts = line_offsets(data, offsets)
-            found, _ = templates(data, lines)
+            found, counts = templates(data, lines)
             starts = np.searchsorted(texts, np.arange(last - first))
             row, way = np.nonzero(found)
-            template, again = found[row, way], np.ones(len(row), dtype=bool)
+            run, run_end, run_hash = long_runs(found[:, 0], counts, texts)
+            needed = np.concatenate([np.where(counts[row] < LONG, documents, LONG_DOCUMENTS), np.full(len(run), LONG_DOCUMENTS)])
+            template, end, row = np.concatenate([found[row, way], run_hash]), np.concatenate([row, run_end]), np.concatenate([row, run])
+            again = np.ones(len(row), dtype=bool)
             again[np.unique(mix(template ^ mix(texts[row].astype(np.uint64))), return_index=True)[1]] = False
             rows = pa.array(first + texts[row])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c).take(rows) for c in ("doc_id", "row_key")]
-                + [pa.array((row - starts[texts[row]]).astype(np.int32)), pa.array(template.view(np.int64)), pa.array(again)],
-                ["doc_id", "row_key", "line", "template", "again"],
+                + [pa.array((k - starts[texts[row]]).astype(np.int32)) for k in (row, end)]
+                + [pa.array(template.view(np.int64)), pa.array(needed.astype(np.int32)), pa.array(again)],
+                ["doc_id", "row_key", "line", "last_line", "template", "needed", "again"],
             )
 
 
 def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs across documents.
 
-    A template recurs if at least ``documents`` documents hold it; copies and near copies of a
+    A template recurs if at least ``documents`` documents hold it, or two if it has ``LONG`` words
+    or more. So does a passage of several lines with that many words. Copies and near copies of a
     document count as one. It stays where it first occurs in the document with the smallest
     ``doc_id``, so nothing is lost from the corpus, and likewise in the copies of that document:
     copies stay alike and are thus left to near-duplicate removal. All
@@ -90,22 +121,25 @@ def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFra
     """
     row_key = F.xxhash64("doc_id", "text")
     keyed = docs.select(F.coalesce("doc_id", F.lit(-(2**63)).cast("long")).alias("doc_id"), row_key.alias("row_key"), "text")
-    lines = stored(keyed.mapInArrow(_line_rows, "doc_id long, row_key long, line int, template long, again boolean"), "lines")
+    rows = functools.partial(_line_rows, documents=documents)
+    lines = stored(keyed.mapInArrow(rows, "doc_id long, row_key long, line int, last_line int, template long, needed int, again boolean"), "lines")
     # Near copies can only lower the count, so most templates are out before those are known.
-    common = lines.where("not again").groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= documents)
+    common = lines.where("not again").groupBy("template").agg(F.count("*").alias("n"), F.min("needed").alias("needed")).where("n >= needed")
     lines = stored(lines.join(stored(common.select("template"), "common-templates"), "template"), "common-lines")
     copies = similar_documents(docs.select(row_key.alias("doc_id"), "text"), ALIKE)
     copies = stored(copies.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("original")).distinct(), "copies")
     lines = stored(lines.join(copies, "row_key"), "lines-of-originals")
-    holders = lines.where("not again").groupBy("template", "original").agg(F.min("doc_id").alias("doc_id"))
-    recurring = holders.groupBy("template").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "original")).alias("first")).where(F.col("n") >= documents)
-    recurring = stored(recurring.select("template", F.col("first.original").alias("first")), "templates")
+    holders = lines.where("not again").groupBy("template", "original").agg(F.min("doc_id").alias("doc_id"), F.min("needed").alias("needed"))
+    recurring = holders.groupBy("template").agg(F.count("*").alias("n"), F.min("needed").alias("needed"), F.min(F.struct("doc_id", "original")).alias("first"))
+    recurring = stored(recurring.where("n >= needed").select("template", F.col("first.original").alias("first")), "templates")
     dropped = lines.join(recurring, "template").where("again or original != first")
-    dropped = stored(dropped.groupBy(F.col("row_key").alias("dropped_key")).agg(F.collect_set("line").alias("dropped_numbers")), "dropped-lines")
+    numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last_line"))))
+    dropped = stored(dropped.groupBy(F.col("row_key").alias("dropped_key")).agg(numbers.alias("dropped_numbers")), "dropped-lines")
     gone = F.col("dropped_numbers")
     split = F.split("text", "\n", -1)
-    kept = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(F.filter(split, lambda _, k: ~F.array_contains(gone, k)), "\n"))
+    left = F.filter(split, lambda line, k: ~F.array_contains(gone, k) | (F.btrim(line, F.lit(" \t\v\f\r")) == ""))
+    kept = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     out = docs.join(dropped.hint("merge"), F.xxhash64(docs["doc_id"], docs["text"]) == dropped["dropped_key"], "left")  # sorts both sides, whatever their sizes
-    counts = {"lines": F.size(split), "dropped_lines": F.coalesce(F.size(gone), F.lit(0))}
+    counts = {"lines": F.size(split), "dropped_lines": F.size(split) - F.size(left)}
     names = [F.col(c) if c != "text" else kept.alias("text") for c in docs.columns if c not in counts]
     return out.select(*names, F.when(F.col("text").isNull(), 0).otherwise(counts["lines"]).alias("lines"), F.when(gone.isNull(), 0).otherwise(counts["dropped_lines"]).alias("dropped_lines"))

@@ -188,6 +188,15 @@ def test_recurring_lines_are_found_among_the_same_neighbours(spark):
     assert found == {0: rows[0][1], **{k: "\n".join([own[k], "", "", own[k][::-1]]) for k in range(1, 4)}}
 
 
+def test_long_passages_are_dropped_from_the_second_document(spark):
+    line, parts, short = prose(60), [prose(n) for n in (4, 45, 20, 30, 3)], prose(20)
+    own = [prose(150) for _ in range(4)]
+    rows = [(0, f"{own[0]}\n{line}\n{short}"), (1, f"{line}\n{own[1]}\n{short}")]
+    rows += [(2, "\n".join([own[2], *parts])), (3, "\n".join([*parts[:2], "", *parts[2:], own[3]]))]
+    found = {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in line_templates.drop_recurring_lines(frame(spark, rows)).collect()}
+    assert found == {0: (rows[0][1], 0), 1: (f"{own[1]}\n{short}", 1), 2: (rows[2][1], 0), 3: (f"\n{own[3]}", 5)}
+
+
 def test_copies_of_a_document_keep_their_lines(spark):
     parts = [prose(60) for _ in range(6)]
     text = "\n".join(parts)
