@@ -2,7 +2,8 @@
 
 The tree sorts lines by their number of words, then by their leading words. Below that a
 line is taken as it stands and, if long enough, also with one third of its remaining words
-left open. Words with a digit are always open, so page numbers, dates and ids do not tell lines
+left open. Short lines have single words open instead, or any two if three others remain; they
+must occur in more documents. Words with a digit are always open, so page numbers, dates and ids do not tell lines
 apart. A template that occurs in several documents, near copies counted once, is boilerplate. For long lines, and for runs of lines that are long
 together, the second document is enough.
 """
@@ -10,6 +11,7 @@ together, the second document is enough.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,7 @@ from ledgerwatch.llm.words import BASE, mix, powers, text_bytes, text_slices, wo
 LEADING = 3
 OPEN_PARTS = 3
 SHORTEST_OPEN = 9
+SHORT_FACTOR = 2  # short lines with open words must occur in so many times the documents
 DOCUMENTS = 3
 LONG = 50  # words that no two documents share by chance
 LONG_DOCUMENTS = 2
@@ -41,8 +44,26 @@ def line_offsets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.append(starts[order], offsets[-1]), texts[order]
 
 
-def templates(data: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Template hashes of each line (lines x ways to leave words open; 0: none) and word counts."""
+def short_templates(terms: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of each template that leaves words of a short line open.
+
+    Two words are open in lines of five words or more, which includes that only one varies, and one
+    word in lines of three or four. Of two words, the one that remained would say too little.
+    """
+    counts, rows, hashes = np.diff(firsts), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for n in range(3, SHORTEST_OPEN):
+        short = np.flatnonzero(counts == n)
+        own = terms[firsts[short][:, None] + np.arange(n)]
+        for opened in itertools.combinations(range(n), 2 if n > 4 else 1):
+            fixed = [k for k in range(n) if k not in opened]
+            rows.append(short)
+            hashes.append(mix(own[:, fixed].sum(axis=1, dtype=np.uint64) + np.uint64(sum(1 << k for k in fixed) + (n << SHORTEST_OPEN))))
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
+def templates(data: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Template hashes of each line (lines x ways to leave words open; 0: none), word counts, and
+    the ``short_templates``."""
     words, firsts = word_hashes(data, lines)
     counts = np.diff(firsts)
     digits = np.concatenate([[0], np.cumsum(DIGIT[data])])
@@ -60,7 +81,7 @@ def templates(data: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarr
         sums[:, k] = mix(total[firsts[1:]] - total[firsts[:-1]] + counts.astype(np.uint64) * np.uint64(2 * k + 1))
     sums[counts < SHORTEST_OPEN, 1:] = 0
     sums[counts == 0] = 0
-    return sums, counts
+    return sums, counts, short_templates(terms, firsts)
 
 
 def long_runs(own: np.ndarray, counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,12 +111,14 @@ def _line_rows(batches: Iterator[pa.RecordBatch], documents: int) -> Iterator[pa
         for first, last in text_slices(batch.column("text")):
             data, offsets = text_bytes(batch.column("text").slice(first, last - first))
             lines, texts = line_offsets(data, offsets)
-            found, counts = templates(data, lines)
+            found, counts, (short, short_hash) = templates(data, lines)
             starts = np.searchsorted(texts, np.arange(last - first))
             row, way = np.nonzero(found)
             run, run_end, run_hash = long_runs(found[:, 0], counts, texts)
-            needed = np.concatenate([np.where(counts[row] < LONG, documents, LONG_DOCUMENTS), np.full(len(run), LONG_DOCUMENTS)])
-            template, end, row = np.concatenate([found[row, way], run_hash]), np.concatenate([row, run_end]), np.concatenate([row, run])
+            needed = np.where(counts[row] < LONG, documents, LONG_DOCUMENTS)
+            needed = np.concatenate([needed, np.full(len(short), SHORT_FACTOR * documents), np.full(len(run), LONG_DOCUMENTS)])
+            template = np.concatenate([found[row, way], short_hash, run_hash])
+            row, end = np.concatenate([row, short, run]), np.concatenate([row, short, run_end])
             again = np.ones(len(row), dtype=bool)
             again[np.unique(mix(template ^ mix(texts[row].astype(np.uint64))), return_index=True)[1]] = False
             rows = pa.array(first + texts[row])
@@ -110,12 +133,13 @@ def _line_rows(batches: Iterator[pa.RecordBatch], documents: int) -> Iterator[pa
 def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs across documents.
 
-    A template recurs if at least ``documents`` documents hold it, or two if it has ``LONG`` words
-    or more. So does a passage of several lines with that many words. Copies and near copies of a
-    document count as one. It stays where it first occurs in the document with the smallest
-    ``doc_id``, so nothing is lost from the corpus, and likewise in the copies of that document:
-    copies stay alike and are thus left to near-duplicate removal. All
-    columns are returned as they came, with ``lines`` and ``dropped_lines`` added or replaced.
+    A template recurs if at least ``documents`` documents hold it, ``SHORT_FACTOR`` times as many
+    for short lines with open words. Two are enough if it has ``LONG`` words or more, and for
+    passages of several lines with that many words. Copies and near copies of a document count
+    as one. A template stays where it first occurs in the document with the smallest ``doc_id``, and
+    likewise in the copies of that document: copies stay alike and are thus left to
+    near-duplicate removal. All columns are returned as they came, with ``lines`` and
+    ``dropped_lines`` added or replaced.
     Null texts stay null and blank lines stay. A text that loses all its lines is empty.
     Rows with equal ids and texts are treated alike, a null id counts as the smallest.
     """

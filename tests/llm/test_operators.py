@@ -197,6 +197,16 @@ def test_long_passages_are_dropped_from_the_second_document(spark):
     assert found == {0: (rows[0][1], 0), 1: (f"{own[1]}\n{short}", 1), 2: (rows[2][1], 0), 3: (f"\n{own[3]}", 5)}
 
 
+def test_short_lines_with_varying_words_are_dropped(spark):
+    # Made-up bylines: in the first both fields vary from document to document, in the second one.
+    names, sections = ["Anna", "Ben", "Cleo", "Dan", "Eve", "Finn", "Gus"], ["Politics", "Sports", "Travel", "Food", "Arts", "Science", "Money"]
+    own = [prose(40) for _ in names]
+    rows = [(k, f"Posted by {names[k]} in {sections[k]}\n{own[k]}\nPhoto: {names[k]} Smith") for k in range(7)]
+    rows += [(10 + k, f"{prose(40)}\nA rare line by {names[k]}") for k in range(3)]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(frame(spark, rows)).collect()}
+    assert found == {**dict(rows), **{k: own[k] for k in range(1, 7)}}
+
+
 def test_copies_of_a_document_keep_their_lines(spark):
     parts = [prose(60) for _ in range(6)]
     text = "\n".join(parts)
