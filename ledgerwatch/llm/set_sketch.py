@@ -28,7 +28,7 @@ from ledgerwatch.llm.words import mix, shingle_hashes, text_bytes, text_slices,
 WIDTH = 5
 PERCENT = 85
 REGISTERS = 256
-BAND_ROWS = 8
+MISSED = 5e-5  # largest chance that two sets at the threshold share no band
 BLOCK_SETS = 2000
 BASE = 1.001
 RATE = 20.0
@@ -74,6 +74,12 @@ def registers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.clip(np.where(np.isinf(lowest), 0, scaled), 0, TOP).astype("<u2")
 
 
+def band_rows(percent: int) -> int:
+    """Registers per band: as many as let sets with a similarity of ``percent`` still meet."""
+    missed = lambda rows: (1 - (percent / 100) ** rows) ** (REGISTERS // rows)
+    return max((n for n in range(1, REGISTERS + 1) if missed(n) <= MISSED), default=1)
+
+
 def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The sketch of the union of two sets."""
     return np.maximum(left, right)
@@ -184,7 +190,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = stored(filled.groupBy("key", "key_2").agg(F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "shingle-sets")
 
-    bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_ROWS - 1)), lambda k: F.xxhash64(k, F.substring("sketch", k * 2 * BAND_ROWS + 1, F.lit(2 * BAND_ROWS))))
+    rows = band_rows(percent)
+    bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // rows - 1)), lambda k: F.xxhash64(k, F.substring("sketch", k * 2 * rows + 1, F.lit(2 * rows))))
     in_band = Window.partitionBy("bucket").orderBy("set_id")
     met = sets.select("set_id", F.explode(bands).alias("bucket")).select(
         "bucket", "set_id",

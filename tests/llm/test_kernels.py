@@ -64,6 +64,16 @@ def test_sketches_merge_and_estimate_similarity():
     assert set_sketch.similarity(a[None], a[None], np.array([2000.0]), np.array([2000.0]))[0] > 0.99
 
 
+def test_sets_at_the_threshold_share_a_band():
+    pairs = np.random.default_rng(3).integers(0, 2**63, (4000, 200)).astype(np.uint64)
+    sets = np.concatenate([pairs[:, :180], pairs[:, 20:]])  # 160 of 200 elements in common
+    left, right = set_sketch.registers(sets.ravel(), np.arange(len(sets) + 1) * 180).reshape(2, 4000, -1)
+    rows = set_sketch.band_rows(80)
+    bands = (left == right)[:, : set_sketch.REGISTERS // rows * rows].reshape(4000, -1, rows)
+    assert bands.all(axis=2).any(axis=1).all()
+    assert set_sketch.band_rows(85) == 8
+
+
 def test_hadamard_transform_keeps_lengths_and_near_vectors_meet():
     rng = np.random.default_rng(2)
     x = rng.normal(size=(400, 64))
