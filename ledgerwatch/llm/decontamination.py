@@ -20,6 +20,8 @@ from ledgerwatch.llm.words import mix, text_bytes, text_slices, word_hashes
 
 # Together the two masks hit every stretch of 8 to 25 words with a fifth of its words substituted.
 MASKS = ("11101", "1111")
+# Items of 5 and 6 words have too few places for these and need a third.
+SHORT_MASK, SHORT_LENGTHS = "1011", (5, 6)
 WINDOW = 25
 SHARE = 0.8
 BLOCK_ITEMS = 50_000
@@ -51,12 +53,15 @@ class Passages:
         lengths = np.diff(self.firsts)
         # Items shorter than every mask are sought as a whole.
         short = sorted({int(n) for n in lengths if 0 < n < min(map(len, MASKS))})
-        self.masks = [*MASKS, *("1" * n for n in short)]
+        only = {"1" * n: (n,) for n in short}
+        if np.isin(lengths, SHORT_LENGTHS).any():
+            only[SHORT_MASK] = SHORT_LENGTHS
+        self.masks = [*MASKS, *only]
         self.seeds = []
         for mask in self.masks:
             hashes, at = seed_hashes(self.words, self.firsts, mask)
-            if len(mask) < min(map(len, MASKS)):
-                mine = lengths[np.searchsorted(self.firsts, at, side="right") - 1] == len(mask)
+            if mask in only:
+                mine = np.isin(lengths[np.searchsorted(self.firsts, at, side="right") - 1], only[mask])
                 hashes, at = hashes[mine], at[mine]
             order = np.argsort(hashes, kind="stable")
             known = np.zeros(1 << FILTER_BITS, dtype=bool)

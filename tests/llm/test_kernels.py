@@ -95,6 +95,15 @@ def test_masks_hit_every_pattern_of_a_fifth_substituted(length):
         assert any(all(same[i + k] for k in ones) for ones in spans for i in range(length - ones[-1])), changed
 
 
+@pytest.mark.parametrize("length", [4, 5, 6, 7])
+def test_short_items_are_found_with_any_word_substituted(length):
+    item = [f"word{chr(97 + k)}" for k in range(length)]
+    passages = decontamination.Passages([1], [" ".join(item)], decontamination.WINDOW, decontamination.SHARE)
+    texts = [" ".join(["before", *item[:k], "other", *item[k + 1 :], "after"]) for k in range(length)]
+    found = passages.find(*word_hashes(*text_bytes(pa.array(texts))))
+    assert sorted(t for t, _, _ in found) == (list(range(length)) if length > 4 else [])
+
+
 def test_forward_backward_equals_summing_over_all_labellings():
     scores, firsts, step = np.array([0.3, -1.0, 2.0, 0.5]), np.array([0, 3, 4]), np.array([[0.5, -0.2], [0.1, 0.9]])
     good, _ = line_quality.marginals(scores, firsts, step)
