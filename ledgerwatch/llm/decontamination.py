@@ -24,6 +24,7 @@ MASKS = ("11101", "1111")
 SHORT_MASK, SHORT_LENGTHS = "1011", (5, 6)
 WINDOW = 25
 SHARE = 0.8
+VERBATIM = 13  # so many words in a row are a quotation, however long the item is
 BLOCK_ITEMS = 50_000
 FILTER_BITS = 20
 
@@ -87,13 +88,14 @@ class Passages:
             own = self.words[self.firsts[i] : self.firsts[i + 1]]
             window = min(len(own), self.window)
             a, b = max(start, int(firsts[t])), min(start + len(own), int(firsts[t + 1]))
-            if b - a < self.share * window:
+            if b - a < min(self.share * window, VERBATIM):
                 continue
             equal = np.zeros(len(own) + 1, dtype=np.int64)
             equal[1 + a - start : 1 + b - start] = words[a:b] == own[a - start : b - start]
             total = np.cumsum(equal)
             best = float((total[window:] - total[:-window]).max()) / window
-            if best >= self.share:
+            quoted = len(own) >= VERBATIM and (total[VERBATIM:] - total[:-VERBATIM]).max() == VERBATIM
+            if best >= self.share or quoted:
                 found[t, i] = max(best, found.get((t, i), 0.0))
         return [(t, i, share) for (t, i), share in found.items()]
 
@@ -104,8 +106,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, share
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other columns
     are ignored. An item occurs in a text if some stretch of ``window`` words of it
     (all of a shorter item) stands there with at least ``share`` of the words equal, place
-    by place. Items of fewer than four words must occur in full. Returns ``doc_id``, ``item_id``
-    and ``overlap``, the largest share of equal words. Null and empty texts hold nothing.
+    by place, or if ``VERBATIM`` words of it stand there in a row. Items of fewer than four words
+    must occur in full. Returns ``doc_id``, ``item_id`` and ``overlap``, the largest share of equal
+    words in such a stretch, which a quotation can leave below ``share``. Null and empty texts hold nothing.
 
     Items are taken to the executors in blocks of about ``BLOCK_ITEMS``, each block with a
     pass over the documents, so memory is bounded for a benchmark of any size.

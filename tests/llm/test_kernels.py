@@ -104,6 +104,14 @@ def test_short_items_are_found_with_any_word_substituted(length):
     assert sorted(t for t, _, _ in found) == (list(range(length)) if length > 4 else [])
 
 
+def test_quotations_from_long_items_are_found():
+    item = [f"word{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(60)]
+    passages = decontamination.Passages([1], [" ".join(item)], decontamination.WINDOW, decontamination.SHARE)
+    texts = [" ".join(["before", *item[k : k + n], "after"]) for n in (12, 13, 19) for k in (0, 20, 60 - n)]
+    found = passages.find(*word_hashes(*text_bytes(pa.array(texts))))
+    assert sorted((t, round(share * 25)) for t, _, share in found) == [(3, 13), (4, 13), (5, 13), (6, 19), (7, 19), (8, 19)]
+
+
 def test_forward_backward_equals_summing_over_all_labellings():
     scores, firsts, step = np.array([0.3, -1.0, 2.0, 0.5]), np.array([0, 3, 4]), np.array([[0.5, -0.2], [0.1, 0.9]])
     good, _ = line_quality.marginals(scores, firsts, step)
