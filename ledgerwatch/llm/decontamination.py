@@ -25,7 +25,8 @@ SHORT_MASK, SHORT_LENGTHS = "1011", (5, 6)
 WINDOW = 25
 SHARE = 0.8
 VERBATIM = 13  # so many words in a row are a quotation, however long the item is
-BLOCK_ITEMS = 50_000
+BLOCK_BYTES = 16 << 20
+ITEM_BYTES = 100  # what an item takes besides its text
 FILTER_BITS = 20
 
 
@@ -110,14 +111,15 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, share
     must occur in full. Returns ``doc_id``, ``item_id`` and ``overlap``, the largest share of equal
     words in such a stretch, which a quotation can leave below ``share``. Null and empty texts hold nothing.
 
-    Items are taken to the executors in blocks of about ``BLOCK_ITEMS``, each block with a
-    pass over the documents, so memory is bounded for a benchmark of any size.
+    Items are taken to the executors in blocks of about ``BLOCK_BYTES``, each block with a
+    pass over the documents, so memory is bounded for a benchmark of any size. Only a single
+    item is never split.
     """
     items = items.select("item_id", "text").where("text is not null").distinct()
-    blocks = (items.count() - 1) // BLOCK_ITEMS + 1
-    found = None
-    for block in range(max(1, blocks)):
-        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))) == block).toArrow()
+    total = items.agg(F.sum(F.octet_length("text").cast("long") + ITEM_BYTES)).first()[0] or 0
+    blocks, found = total // BLOCK_BYTES + 1, None
+    for block in range(blocks):
+        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         passages = Passages(mine["item_id"].to_pylist(), mine["text"].to_pylist(), window, share)
 
         def search(batches: Iterator[pa.RecordBatch], passages: Passages = passages) -> Iterator[pa.RecordBatch]:

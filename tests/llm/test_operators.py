@@ -168,6 +168,21 @@ def test_passages_with_substituted_words_are_found(spark, corpus):
     assert {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 6, 7}
 
 
+def test_long_benchmarks_are_sought_in_blocks_of_bounded_size(spark, monkeypatch):
+    texts, sizes, passages = [prose(300) for _ in range(12)], [], decontamination.Passages
+
+    def measured(item_ids, texts, *rest):
+        sizes.append(sum(map(len, texts)))
+        return passages(item_ids, texts, *rest)
+
+    monkeypatch.setattr(decontamination, "Passages", measured)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", sum(map(len, texts)) // 3)
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    found = decontamination.find_passages(frame(spark, enumerate(texts)), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k in range(12)}
+    assert len(sizes) > 2 and max(sizes) < sum(sizes)
+
+
 def test_recurring_lines_are_dropped_after_their_first_document(spark):
     boiler = "Page {} of 90 was printed for the reader of this archive on request"
     rows = [(k, f"{prose(12)}\n{boiler.format(k)}\n\n{prose(12)}") for k in range(5)]
