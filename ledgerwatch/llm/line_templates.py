@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.set_sketch import similar_documents
 from ledgerwatch.llm.storage import stored
-from ledgerwatch.llm.words import BASE, mix, powers, text_bytes, text_slices, word_hashes
+from ledgerwatch.llm.words import BASE, SLICE_BYTES, mix, powers, text_bytes, text_slices, word_hashes
 
 LEADING = 3
 OPEN_PARTS = 3
@@ -108,7 +108,7 @@ def long_runs(own: np.ndarray, counts: np.ndarray, texts: np.ndarray) -> tuple[n
 
 def _line_rows(batches: Iterator[pa.RecordBatch], documents: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, last in text_slices(batch.column("text")):
+        for first, last in text_slices(batch.column("text"), SLICE_BYTES):  # a line has many templates
             data, offsets = text_bytes(batch.column("text").slice(first, last - first))
             lines, texts = line_offsets(data, offsets)
             found, counts, (short, short_hash) = templates(data, lines)
