@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import (
+    chat_trees,
     decontamination,
     embedding_links,
     hash_ring,
     line_quality,
     line_templates,
+    merkle_manifest,
     packing,
     set_sketch,
+    spelling,
     token_planes,
     token_scan,
     web_archive,
@@ -92,3 +95,25 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return set_sketch.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def conversation_trees(conversations: DataFrame) -> DataFrame:
+    """Write conversations as prefix trees and describe each as read back from them."""
+    tokenizer = chat_trees.lossless_tokenizer()
+    return chat_trees.digest_conversations(chat_trees.read_trees(*chat_trees.build_trees(conversations, tokenizer), tokenizer))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Frequent words of all documents, with the more frequent spelling that each is a variant of."""
+    return spelling.spelling_variants(spelling.frequent_words(docs)).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def checked_manifest(docs: DataFrame) -> DataFrame:
+    """Merkle tree over documents by source, and whether the ``received_text`` of each belongs to it."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    rows = docs.select(
+        F.col("doc_id").alias("key"), F.col("source").alias("group"),
+        merkle_manifest.row_digest([*columns, "text"]).alias("leaf"), merkle_manifest.row_digest([*columns, "received_text"]).alias("received"),
+    )
+    proven = merkle_manifest.prove_rows(rows).withColumnRenamed("key", "doc_id")
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
