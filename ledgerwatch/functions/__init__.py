@@ -2,7 +2,7 @@
 functions, so they stay inside whole-stage code generation."""
 
 from ledgerwatch.functions.parsing import parse_amount, parse_tenure, parse_timestamp
-from ledgerwatch.functions.rates import pct, ratio
+from ledgerwatch.functions.rates import pct, ratio, rounded_share
 from ledgerwatch.functions.text import (
     NULL_TOKENS,
     is_null_token,
@@ -21,6 +21,7 @@ __all__ = [
     "parse_timestamp",
     "pct",
     "ratio",
+    "rounded_share",
     "standardize_text",
     "title_case",
     "trim_unicode",

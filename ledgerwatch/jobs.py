@@ -14,12 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions import parse_timestamp
+from ledgerwatch.functions import parse_tenure, parse_timestamp
 from ledgerwatch.operators import cleaning as C
 from ledgerwatch.operators import evaluation as E
 from ledgerwatch.operators import profiling as P
 from ledgerwatch.operators import quality as Q
 from ledgerwatch.operators import signals as S
+from ledgerwatch.operators import significance as G
 from ledgerwatch.operators import star as D
 from ledgerwatch.operators.models import fraud_classifier as train_fraud_classifier
 from ledgerwatch.operators.models import signal_weight_model as train_signal_weights
@@ -31,6 +32,7 @@ from ledgerwatch.sources import raw_zone, versioned
 from ledgerwatch.sources.fingerprint import derivation_tag, files_fingerprint
 from ledgerwatch.sources.scratch import stored
 from ledgerwatch.sources.tables import read_table, scan_catalog_table
+from ledgerwatch.streaming import exports
 
 DEFAULT_THRESHOLD = 2
 
@@ -96,21 +98,17 @@ class Run:
 
     @cached_property
     def joined(self) -> DataFrame:
-        return D.star_join(self.star)
+        """The star join; reused when already published for the same inputs."""
+        return self._reused("star_join", self._star_tag("star-join"), lambda: D.star_join(self.star, D.resolve_customers(self.clean)))
+
+    def _star_tag(self, name: str) -> str:
+        return derivation_tag(name, *(self.fingerprint(t) for t in ("txn_export", "location_loaded", "channel_loaded")))
 
     @cached_property
     def scored(self) -> DataFrame:
         """Scored transactions (six signals, the foreign-country diagnostic and
         all star attributes); reused when already published for the same inputs."""
-        tag = derivation_tag(
-            "scored",
-            *(self.fingerprint(t) for t in ("txn_export", "location_loaded", "channel_loaded")),
-        )
-        # The four branches of scoring (instants, medians, first visits, rows)
-        # read one checkpoint of the star join instead of each re-joining it.
-        return self._reused(
-            "scored", tag, lambda: S.score_signals(stored(self.joined, "star-join"), with_diagnostics=True)
-        )
+        return self._reused("scored", self._star_tag("scored"), lambda: S.score_signals(self.joined, with_diagnostics=True))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -198,11 +196,7 @@ def approx_customer_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch median amount and row count per customer."""
     amounts = C.fix_amount_sign(_imputed(Run(spark, tables_dir, "approx_medians"), True))
     out = approx_median(amounts.where(F.col("customer_id").isNotNull()), "amount", ["customer_id"])
-    counts = amounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return counts.join(out.select("customer_id", F.col("median").cast("decimal(18,6)").alias("approx_median")),
-                       on="customer_id", how="left")
+    return out.select("customer_id", "rows", F.col("middle").cast("decimal(18,6)").alias("approx_median"))
 
 
 def fill_country_from_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,6 +275,11 @@ def customer_dim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.customer_history(_deduped(Run(spark, tables_dir, "customer_history")))
 
 
+def merchant_dim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per merchant and period in which category, risk tier and country stayed the same."""
+    return D.merchant_history(Run(spark, tables_dir, "merchant_history").table("merchant_register"))
+
+
 def dim_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.dim_merchant(Run(spark, tables_dir, "dim_merchant").clean)
 
@@ -449,6 +448,36 @@ def alert_outcomes_by_day(
     )
 
 
+def alert_incidents(spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD, gap_minutes: int = 60) -> DataFrame:
+    """Alerts of a customer that follow closely on one another as one incident, worst first."""
+    return E.alert_incidents(Run(spark, tables_dir, "incidents").scored, threshold, gap_minutes)
+
+
+def backtest_daily_alerts(spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """What the rule would have flagged, caught and wrongly flagged each day, scored without hindsight."""
+    run = Run(spark, tables_dir, "backtest")
+    scored = S.score_signals(run.joined.where("transaction_datetime is not null"), by_day=True)
+    return E.daily_alert_record(E.attach_labels(scored, run.table("fraud_key")), threshold)
+
+
+def tune_alert_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stricter and looser cut-offs of the signals, graded against the labels."""
+    run = Run(spark, tables_dir, "tune")
+    met = S.cutoffs_met(run.joined, {signal: values for signal, (_, values) in E.RULE_CUTOFFS.items()})
+    return E.tune_alert_rule(E.attach_labels(met, run.table("fraud_key")))
+
+
+def common_purchase_points(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Merchants where unusually many customers shopped shortly before their first fraud."""
+    run = Run(spark, tables_dir, "purchase_points")
+    return G.common_purchase_points(E.attach_labels(run.joined, run.table("fraud_key")), days)
+
+
+def detection_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection and false-positive rates of the rule with 95% intervals."""
+    return G.detection_rate_intervals(Run(spark, tables_dir, "intervals").labelled)
+
+
 def fraud_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.fraud_rate_by_hour(Run(spark, tables_dir, "by_hour").labelled)
 
@@ -541,6 +570,17 @@ def missingness_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.missingness_by_group(Run(spark, tables_dir, "missingness").raw, "amount", "channel")
 
 
+def missing_at_random_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether values are missing equally often in all groups of each attribute."""
+    return G.missing_at_random_test(Run(spark, tables_dir, "missing_test").raw)
+
+
+def attribute_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each export column fixes each other one."""
+    rows = _deduped(Run(spark, tables_dir, "dependencies"))
+    return P.attribute_dependencies(rows.withColumn("customer_tenure_months", parse_tenure("customer_tenure_months")))
+
+
 def quarantine_unparseable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable rows with their reason, written to their own table."""
     run = Run(spark, tables_dir, "quarantine")
@@ -566,6 +606,45 @@ def land_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_zone.read_raw_exports(spark, run.root)
 
 
+def _landed(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """A new folder whose ``zone`` holds every export, as landed day by day."""
+    run = Run(spark, tables_dir, job)
+    folder = f"{run.root}/{versioned.new_version()}"
+    raw_zone.land_raw_exports(run.raw, f"{folder}/zone")
+    return folder
+
+
+def read_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every daily export, read from the files of a raw zone."""
+    return raw_zone.read_raw_exports(spark, f"{_landed(spark, tables_dir, 'read_exports')}/zone")
+
+
+def read_export_day(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
+    """The export of one date, by default the latest, read from its folder only."""
+    ds = ds or Run(spark, tables_dir, "read_day").latest_export_date()
+    return raw_zone.read_export_day(spark, f"{_landed(spark, tables_dir, 'read_day')}/zone", ds)
+
+
+def _streamed(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    folder = _landed(spark, tables_dir, job)
+    return exports.run_landing(spark, f"{folder}/zone", f"{folder}/raw_table", f"{folder}/checkpoint")
+
+
+def stream_land_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports ingested as a stream of files, one row per transaction."""
+    return exports.landed_transactions(_streamed(spark, tables_dir, "stream_land"))
+
+
+def stream_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Velocity alerts over the exports ingested as a stream."""
+    return exports.velocity_alerts(_streamed(spark, tables_dir, "stream_velocity"))
+
+
+def stream_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts and spend over the exports ingested as a stream."""
+    return exports.daily_totals(_streamed(spark, tables_dir, "stream_totals"))
+
+
 def _incoming_fact(run: Run) -> DataFrame:
     return run.star["fact_transactions"]
 

@@ -98,8 +98,7 @@ def impute_amount_median(
     ``exact=False`` uses a quantile sketch with at most 0.01% rank error.
     """
     out = df if parsed else df.withColumn(col, parse_amount(col))
-    stat = exact_median(out, col) if exact else approx_median(out, col)
-    fill = stat.first()["median"]
+    fill = exact_median(out, col).first()["median"] if exact else approx_median(out, col).first()["middle"]
     if fill is None:
         return out
     return out.withColumn(col, F.coalesce(F.col(col), F.lit(fill).cast(AMOUNT_TYPE)))

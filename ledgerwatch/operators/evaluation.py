@@ -13,8 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions import pct, ratio
-from ledgerwatch.operators.signals import DIAGNOSTIC_SIGNALS, SIGNALS, signal_names
+from ledgerwatch.functions import pct, ratio, rounded_share
+from ledgerwatch.operators.signals import DIAGNOSTIC_SIGNALS, MICROS_PER_MINUTE, SIGNALS, micros, signal_names
 from ledgerwatch.operators.stats import exact_median, global_rank
 
 AMOUNT_BANDS = ((10, "<10"), (50, "10-50"), (100, "50-100"), (250, "100-250"), (1000, "250-1000"))
@@ -336,7 +336,7 @@ def fraud_hotspots(labelled: DataFrame) -> DataFrame:
         "transactions",
         "fraud",
         pct("fraud", "transactions").alias("fraud_rate"),
-        F.round(F.col("_excess") / whole("_n"), 2).cast("decimal(22,2)").alias("excess_fraud"),
+        rounded_share("_excess", "_n").cast("decimal(22,2)").alias("excess_fraud"),
         F.rank().over(Window.orderBy(F.col("_excess").desc())).alias("rank"),
     )
 
@@ -360,3 +360,77 @@ def alert_outcomes_by_day(
         F.count_if(pending).alias("pending"),
     )
     return days.withColumn("precision_pct", pct("confirmed", F.col("alerts") - F.col("pending")))
+
+
+def alert_incidents(scored: DataFrame, threshold: int = 2, gap_minutes: int = 60) -> DataFrame:
+    """Alerts of a customer that follow one another within ``gap_minutes``, as one incident each, worst first.
+
+    An alert without a customer or time is an incident of its own. Alerts are summed up per customer and
+    instant before the window over time, and ranks are given across partitions.
+    """
+    alerts = scored.where(F.col("risk_score") >= threshold)
+    alone = F.when(F.col("customer_id").isNull() | F.col("transaction_datetime").isNull(), F.col("transaction_id"))
+    sums = [F.sum("alerts").alias("alerts"), F.sum("amount").alias("amount"), F.max("max_risk_score").alias("max_risk_score"), *[F.max(s).alias(s) for s in SIGNALS]]
+    moments = alerts.withColumns({"alerts": F.lit(1), "max_risk_score": F.col("risk_score")}).groupBy("customer_id", "transaction_datetime", alone.alias("_alone")).agg(F.min("transaction_id").alias("_first"), *sums)
+    in_time = Window.partitionBy("customer_id", "_alone").orderBy("transaction_datetime")
+    t = micros("transaction_datetime")
+    moments = moments.withColumn("_opens", F.coalesce(t - F.lag(t).over(in_time) > gap_minutes * MICROS_PER_MINUTE, F.lit(True)))
+    incidents = moments.withColumn("_incident", F.count_if("_opens").over(in_time)).groupBy("customer_id", "_alone", "_incident").agg(
+        F.min(F.struct("transaction_datetime", "_first"))["_first"].alias("first_alert_id"),
+        F.min("transaction_datetime").alias("started_at"),
+        F.max("transaction_datetime").alias("ended_at"),
+        *sums,
+    )
+    listed = incidents.select(
+        "first_alert_id", "customer_id", "started_at", "ended_at", "alerts", F.col("amount").cast("decimal(22,2)").alias("amount"), "max_risk_score", signal_names().alias("signals")
+    )
+    return global_rank(listed, [F.col("max_risk_score").desc(), F.col("amount").desc_nulls_last(), F.col("first_alert_id").asc()], "rank")
+
+
+def daily_alert_record(labelled: DataFrame, threshold: int = 2) -> DataFrame:
+    """Per transaction date: what was flagged, what was fraud and both rates."""
+    flagged, fraud = F.col("risk_score") >= threshold, F.col("is_fraud")
+    days = labelled.groupBy(F.to_date("transaction_datetime").alias("txn_date")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if(flagged).alias("flagged"), F.count_if(fraud).alias("fraud"), F.count_if(flagged & fraud).alias("caught")
+    )
+    false_alarms, genuine = F.col("flagged") - F.col("caught"), F.col("transactions") - F.col("fraud")
+    return days.withColumns({"detection_rate": pct("caught", "fraud"), "false_positive_rate": pct(false_alarms, genuine)})
+
+
+# Names of the cut-offs in the report, and their values.
+RULE_CUTOFFS = {
+    "geo_mismatch": ("geo_hours", (1, 3, 6)),
+    "amount_anomaly": ("amount_factor", (3, 5, 8)),
+    "velocity": ("velocity_count", (3, 4, 5)),
+    "new_merchant_high_value": ("new_merchant_factor", (2, 3, 5)),
+}
+
+
+def tune_alert_rule(met: DataFrame, thresholds: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
+    """Every combination of cut-offs and thresholds with what it flags, catches and wrongly flags.
+
+    ``met`` has, per transaction, how many of each signal's cut-offs it meets, the number of ``fixed`` signals and
+    ``is_fraud``. Transactions are counted once per combination of these few values; the rules
+    are then graded on the counts. ``is_best`` marks rules that no other one beats.
+    """
+    counts = met.groupBy(*RULE_CUTOFFS, "fixed", "is_fraud").agg(F.count(F.lit(1)).alias("n"))
+    graded, score = counts, F.col("fixed")
+    for signal, (name, values) in RULE_CUTOFFS.items():
+        # A larger number of hours is looser, of anything else stricter.
+        loosest_first = sorted(values, reverse=signal == "geo_mismatch")
+        graded = graded.select("*", F.posexplode(F.array(*map(F.lit, loosest_first))).alias(f"_{name}", name))
+        score = score + (F.col(signal) > F.col(f"_{name}")).cast("int")
+    names = [name for name, _ in RULE_CUTOFFS.values()]
+    graded = graded.withColumn("_score", score).select("*", F.explode(F.array(*map(F.lit, thresholds))).alias("threshold"))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    flagged, fraud = F.col("_score") >= F.col("threshold"), F.col("is_fraud")
+    rules = graded.groupBy(*names, "threshold").agg(
+        total(flagged).alias("flagged"), total(flagged & fraud).alias("caught"), total(flagged & ~fraud).alias("false_alarms"), total(fraud).alias("_fraud"), total(~fraud).alias("_genuine")
+    )
+    by_alarms = Window.orderBy("false_alarms")  # a few hundred rules
+    most = lambda last: F.max("caught").over(by_alarms.rangeBetween(Window.unboundedPreceding, last))
+    best = (F.col("caught") == most(0)) & (F.col("caught") > F.coalesce(most(-1), F.lit(-1)))
+    return rules.select(
+        *names, "threshold", "flagged", "caught", "false_alarms",
+        pct("caught", "_fraud").alias("detection_rate"), pct("false_alarms", "_genuine").alias("false_positive_rate"), best.alias("is_best"),
+    )

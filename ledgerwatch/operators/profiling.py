@@ -4,6 +4,7 @@ late arrivals, duplicates and unreadable values."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from ledgerwatch.functions import (
 )
 from ledgerwatch.functions.parsing import DECIMAL_PATTERN
 from ledgerwatch.schemas import CATEGORICAL_COLUMNS, RAW_TEXT_COLUMNS
+from ledgerwatch.sources.scratch import stored
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -164,3 +166,36 @@ def warehouse_change_report(before: DataFrame, after: DataFrame, key: str = "tra
         F.col("old.amount").alias("amount_before"),
         F.col("new.amount").alias("amount_after"),
     ).where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+
+
+DEPENDENCY_COLUMNS = (
+    "customer_id", "merchant_id", "merchant_category", "merchant_risk_tier", "transaction_country",
+    "channel", "account_type", "customer_home_country", "customer_tenure_months", "customer_risk_segment",
+)
+
+
+def attribute_dependencies(rows: DataFrame, cols: Sequence[str] = DEPENDENCY_COLUMNS) -> DataFrame:
+    """How far each column fixes each other one, per ordered pair of columns.
+
+    Only rows with both values count. ``exceptions`` is the fewest rows to remove so that no value of the determinant has
+    two values of the dependent; ``strength_pct`` compares it with always guessing the dependent's most frequent value.
+
+    Rows are counted once per unordered pair of columns and pair of values, with
+    map-side combining; both directions are judged on these counts.
+    """
+    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("string").alias("x"), F.col(b).cast("string").alias("y")) for a, b in combinations(cols, 2)]
+    counts = rows.select(F.inline(F.array(*pairs))).where("x is not null and y is not null").groupBy("a", "b", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(counts, "value-pairs")
+    both = counts.select(F.col("a").alias("determinant"), F.col("b").alias("dependent"), F.col("x").alias("key"), "n")
+    both = both.unionByName(counts.select(F.col("b").alias("determinant"), F.col("a").alias("dependent"), F.col("y").alias("key"), "n"))
+    names = ["determinant", "dependent"]
+    keys = both.groupBy(*names, "key").agg(F.sum("n").alias("rows"), F.max("n").alias("most"), F.count("*").alias("values"))
+    found = keys.groupBy(*names).agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("keys"), F.count_if(F.col("values") > 1).alias("conflicting_keys"),
+        F.sum(F.col("rows") - F.col("most")).alias("exceptions"), F.max("rows").alias("_most"),
+    )
+    every = rows.sparkSession.createDataFrame([(a, b) for a in cols for b in cols if a != b], "determinant string, dependent string")
+    guess = found.select(F.col("determinant").alias("dependent"), F.col("dependent").alias("determinant"), F.col("_most").alias("_guessed"))
+    joined = every.join(found.join(guess, names), names, "left").fillna(0, ["rows", "keys", "conflicting_keys", "exceptions", "_guessed"])
+    others = F.col("rows") - F.col("_guessed")
+    return joined.select(*names, "rows", "keys", "conflicting_keys", "exceptions", pct(others - F.col("exceptions"), others).alias("strength_pct"))

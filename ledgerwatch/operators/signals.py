@@ -19,7 +19,9 @@ time or customer never take part in time-ordered signals.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +50,26 @@ def micros(ts: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), col)
 
 
+def day_start(t: str) -> Column:
+    """Microseconds at the start of the day of a time in microseconds."""
+    return F.col(t) - F.pmod(F.col(t), F.lit(MICROS_PER_DAY))
+
+
+def medians_by_day(timed: DataFrame) -> DataFrame:
+    """Median amount per customer and day over that day and all before, as ``customer_id, _day, _median``.
+
+    Rows are counted per customer, day and amount first. One running window then keeps a
+    customer's counts per amount and takes the median once a day, so a very active card costs its
+    distinct amounts per day. Amounts are counted in cents, for which the median is exact.
+    """
+    cents = (F.col("amount") * 100).cast("long")
+    counts = timed.where("amount is not null").groupBy("customer_id", day_start("_t").alias("_day"), cents.alias("_cents")).agg(F.count(F.lit(1)).alias("_n"))
+    so_far = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    middle = F.percentile("_cents", F.lit(0.5), F.col("_n")).over(so_far)
+    days = counts.select("customer_id", "_day", middle.alias("_middle")).groupBy("customer_id", "_day").agg(F.max("_middle").alias("_middle"))
+    return days.select("customer_id", "_day", (F.col("_middle").cast("decimal(20,1)") / 100).alias("_median"))
+
+
 def _features(
     tx: DataFrame,
     *,
@@ -55,6 +77,7 @@ def _features(
     velocity: bool = False,
     first: bool = False,
     median: bool = False,
+    by_day: bool = False,
     velocity_minutes: int = 60,
 ) -> DataFrame:
     """Rows of ``tx`` with the per-customer features the signals need.
@@ -62,7 +85,8 @@ def _features(
     Adds, as requested: ``_prev_t`` and ``_prev_country`` of the previous row;
     ``_win``, the customer's rows in the trailing window; ``_first``, whether
     the row opens its (customer, merchant) pair; ``_median``, the customer's
-    median amount. Feature columns are null where they do not apply.
+    median amount, with ``by_day`` over the rows up to and including the row's day.
+    Feature columns are null where they do not apply.
     """
     base = tx.withColumn("_t", micros("transaction_datetime"))
     has_customer = F.col("customer_id").isNotNull()
@@ -86,7 +110,10 @@ def _features(
         span = velocity_minutes * MICROS_PER_MINUTE
         inst = inst.withColumn("_win", F.sum("_n").over(timeline.rangeBetween(-(span - 1), 0)))
     med = None
-    if median:
+    if median and by_day:
+        medians = medians_by_day(timed)
+        inst = inst.withColumn("_day", day_start("_t")).join(medians, on=["customer_id", "_day"], how="left").drop("_day")
+    elif median:
         med = exact_median(base.where(has_customer), "amount", ["customer_id"]).select(
             "customer_id", F.col("median").alias("_median")
         )
@@ -221,9 +248,12 @@ def risk_score_expr(signals: Sequence[str] = SIGNALS) -> Column:
     return total.cast("int")
 
 
-def score_signals(tx: DataFrame, with_diagnostics: bool = False) -> DataFrame:
-    """All six signals and the risk score in one pass over the star join."""
-    feats = _features(tx, geo=True, velocity=True, first=True, median=True)
+def score_signals(tx: DataFrame, with_diagnostics: bool = False, by_day: bool = False) -> DataFrame:
+    """All six signals and the risk score in one pass over the star join.
+
+    With ``by_day`` a row is scored without hindsight, only from rows up to and including its day.
+    """
+    feats = _features(tx, geo=True, velocity=True, first=True, median=True, by_day=by_day)
     exprs = {
         "geo_mismatch": geo_mismatch_expr(),
         "amount_anomaly": amount_anomaly_expr(),
@@ -238,6 +268,23 @@ def score_signals(tx: DataFrame, with_diagnostics: bool = False) -> DataFrame:
     return _strip(scored)
 
 
+def cutoffs_met(tx: DataFrame, cutoffs: Mapping[str, Sequence[int]]) -> DataFrame:
+    """How many of its cut-offs each adjustable signal meets, as an int column per signal.
+
+    ``cutoffs`` names hours for ``geo_mismatch``, medians for ``amount_anomaly`` and
+    ``new_merchant_high_value``, and transactions for ``velocity``. A stricter cut-off never fires
+    where a looser one doesn't, so the number tells which ones fire. ``fixed`` counts the other two signals.
+    """
+    fires = {
+        "geo_mismatch": geo_mismatch_expr, "amount_anomaly": amount_anomaly_expr,
+        "velocity": velocity_expr, "new_merchant_high_value": new_merchant_high_value_expr,
+    }
+    total = lambda signals: reduce(add, [s.cast("int") for s in signals])
+    met = {name: total([fires[name](c) for c in values]) for name, values in cutoffs.items()}
+    feats = _features(tx, geo=True, velocity=True, first=True, median=True)
+    return feats.select("transaction_id", *[c.alias(name) for name, c in met.items()], total([odd_hour_expr(), card_not_present_expr()]).alias("fixed"))
+
+
 SCORED_COLUMNS = (
     "transaction_id",
     "customer_id",
@@ -270,33 +317,21 @@ def signal_names(signals: Sequence[str] = SIGNALS) -> Column:
 def signal_soft_geo(tx: DataFrame, days: int = 30) -> DataFrame:
     """Country differs from the customer's most frequent country in [t - days, t).
 
-    Counts are kept per (customer, country, instant). Each instant of a
-    customer is evaluated once per country that customer has used, with a
-    range window over that (customer, country) timeline; the work per
-    customer is its instants times its distinct countries, a small domain.
+    Every instant of a customer adds its rows per country to the running counts and takes
+    them out again ``days`` later, so one running window over a customer's instants gives
+    all counts. They have a column per country, a small domain that is read once.
     """
     base = tx.withColumn("_t", micros("transaction_datetime"))
     timed = base.where(F.col("customer_id").isNotNull() & F.col("_t").isNotNull())
-    points = (
-        timed.where(F.col("country").isNotNull())
-        .groupBy("customer_id", "country", "_t")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_q", F.lit(False))
-    )
-    countries = points.select("customer_id", "country").distinct()
-    instants = timed.select("customer_id", "_t").distinct()
-    queries = instants.join(countries, on="customer_id").withColumns({"_n": F.lit(0).cast("long"), "_q": F.lit(True)})
-    span = days * MICROS_PER_DAY
-    w = Window.partitionBy("customer_id", "country").orderBy("_t").rangeBetween(-span, -1)
-    counted = (
-        points.unionByName(queries)
-        .withColumn("_cnt", F.sum("_n").over(w))
-        .where(F.col("_q") & (F.col("_cnt") > 0))
-    )
-    usual = counted.groupBy("customer_id", "_t").agg(
-        F.min(F.struct((-F.col("_cnt")).alias("neg"), F.col("country").alias("c"))).alias("_u")
-    )
-    out = base.join(usual, on=["customer_id", "_t"], how="left").withColumn(
-        "soft_geo", _false_if_null(F.col("country") != F.col("_u.c"))
-    )
-    return _strip(out)
+    countries = sorted(r[0] for r in timed.where("country is not null").select("country").distinct().collect())
+    if not countries:
+        return _strip(base.withColumn("soft_geo", F.lit(False)))
+    counts = [f"_c{k}" for k in range(len(countries))]
+    moments = timed.groupBy("customer_id", "_t").agg(*[F.count_if(F.col("country") == c).alias(n) for c, n in zip(countries, counts)])
+    later = moments.select("customer_id", (F.col("_t") + days * MICROS_PER_DAY).alias("_t"), *[(-F.col(n)).alias(n) for n in counts], F.lit(False).alias("_own"))
+    before = Window.partitionBy("customer_id").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    recent = moments.withColumn("_own", F.lit(True)).unionByName(later).select("customer_id", "_t", "_own", *[F.sum(n).over(before).alias(n) for n in counts])
+    ranked = [F.when(F.col(n) > 0, F.struct((-F.col(n)).alias("order"), F.lit(c).alias("country"))) for c, n in zip(countries, counts)]
+    usual = recent.where("_own").select("customer_id", "_t", F.array_min(F.array(*ranked))["country"].alias("_usual"))
+    out = base.join(usual, on=["customer_id", "_t"], how="left")
+    return _strip(out.withColumn("soft_geo", _false_if_null(F.col("country") != F.col("_usual"))))

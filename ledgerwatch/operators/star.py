@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions import standardize_text
 from ledgerwatch.schemas import STORED_AMOUNT_TYPE
 from ledgerwatch.sources.scratch import stored
 
@@ -70,19 +71,39 @@ def customer_history(exports: DataFrame) -> DataFrame:
     states = leaders.groupBy("customer_id", "dt").agg(
         *[F.max(F.when(F.col("attribute") == name, F.col("leader"))).alias(name) for name in sources]
     )
-    by_date = Window.partitionBy("customer_id").orderBy("dt")
-    state = F.struct(*sources)
-    changed = F.lag("dt").over(by_date).isNull() | ~state.eqNullSafe(F.lag(state).over(by_date))
-    versions = states.withColumn("changed", changed).where("changed").withColumn("next", F.lead("dt").over(by_date))
-    return versions.select(
-        "customer_id",
-        F.col("dt").alias("valid_from"),
-        F.date_sub("next", 1).alias("valid_to"),
-        F.col("next").isNull().alias("is_current"),
-        *sources,
+    return versions(states, "customer_id", "dt", list(sources))
+
+
+def versions(states: DataFrame, key: str, date: str, attributes: list[str]) -> DataFrame:
+    """Periods in which the attributes of a key stayed the same, from its state on each date.
+
+    ``valid_to`` is the day before the next version starts, null for the current one. Two nulls are equal.
+    """
+    by_date = Window.partitionBy(key).orderBy(date)
+    state = F.struct(*attributes)
+    changed = F.lag(date).over(by_date).isNull() | ~state.eqNullSafe(F.lag(state).over(by_date))
+    starts = states.withColumn("_changed", changed).where("_changed").withColumn("_next", F.lead(date).over(by_date))
+    return starts.select(
+        key, F.col(date).alias("valid_from"), F.date_sub("_next", 1).alias("valid_to"), F.col("_next").isNull().alias("is_current"), *attributes
     )
 
 
+def merchant_history(register: DataFrame) -> DataFrame:
+    """Merchant dimension with history, from dated records of merchant attributes.
+
+    Of several records for one merchant and date the last one sent counts. On each
+    date every attribute is the latest one known; a category never known is ``Unknown``.
+    """
+    attributes = ["category", "risk_tier", "country"]
+    text = {c: standardize_text(c) for c in attributes}
+    text["category"] = F.nullif(text["category"], F.lit("Unknown"))
+    last = F.max(F.struct("record_id", *[c.alias(name) for name, c in text.items()])).alias("record")
+    records = register.groupBy("merchant_id", "as_of").agg(last).select("merchant_id", "as_of", "record.*")
+    so_far = Window.partitionBy("merchant_id").orderBy("as_of")
+    states = records.select("merchant_id", "as_of", *[F.last(c, True).over(so_far).alias(c) for c in attributes])
+    return versions(states.fillna({"category": "Unknown"}), "merchant_id", "as_of", attributes)
+
+
 def dim_merchant(clean: DataFrame) -> DataFrame:
     """One row per (merchant, category, risk tier) with the modal transaction
     country, computed in the same aggregate."""
@@ -205,23 +226,14 @@ def timestamp_from_ids(date_id: Column, time_of_day: Column) -> Column:
     )
 
 
-def one_row_per_customer(customers: DataFrame) -> DataFrame:
-    """Collapse conflicting customer rows to one per id (the smallest attribute
-    tuple), so that joining the dimension never multiplies fact rows."""
-    best = F.min(F.struct("account_type", "home_country", "tenure_months", "risk_segment")).alias("_c")
-    return (
-        customers.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(best)
-        .select("customer_id", "_c.*")
-    )
-
-
-def star_join(star: dict[str, DataFrame]) -> DataFrame:
+def star_join(star: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
     """The fact joined to all dimensions, one row per fact row, with the
-    transaction timestamp rebuilt from date id and time of day."""
+    transaction timestamp rebuilt from date id and time of day.
+
+    ``customers`` has one row per customer, as :func:`resolve_customers` gives; the star's own customer
+    dimension may have several, which would multiply fact rows."""
     fact = star["fact_transactions"]
-    customers = stored(one_row_per_customer(star["dim_customer"]), "customers")
+    customers = stored(customers, "customers")
     merchants = (
         star["dim_merchant"]
         .where(F.col("merchant_id").isNotNull())

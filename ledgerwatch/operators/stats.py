@@ -16,19 +16,18 @@ from pyspark.sql import functions as F
 MEDIAN_SCALE_TYPE = "decimal(30,12)"
 
 
-def value_bucket(v: Column) -> Column:
+def value_bucket(v: Column, digits: int = 3) -> Column:
     """A coarse, order-preserving bucket of a number: sign, digit count and the
-    three leading digits.
+    leading ``digits``.
 
     Buckets are monotone in the value, so the k-th smallest value of a key lies
-    in the bucket where the running bucket count first reaches k. A bucket
-    spans at most 1000 distinct values at any fixed number of decimals.
+    in the bucket where the running bucket count first reaches k.
     """
     a = F.abs(v)
-    digits = F.length(F.floor(a).cast("string"))
-    lead = F.floor(a.cast("double") * F.pow(F.lit(10.0), F.lit(3) - digits)).cast("long")
-    small = F.floor(a.cast("double") * F.lit(1000.0)).cast("long")
-    magnitude = F.when(a >= 1, digits.cast("long") * 1000 + lead).otherwise(small)
+    size = F.length(F.floor(a).cast("string"))
+    lead = F.floor(a.cast("double") * F.pow(F.lit(10.0), F.lit(digits) - size)).cast("long")
+    small = F.floor(a.cast("double") * F.lit(10.0**digits)).cast("long")
+    magnitude = F.when(a >= 1, size.cast("long") * 10**digits + lead).otherwise(small)
     return F.when(v < 0, -magnitude).otherwise(magnitude)
 
 
@@ -62,47 +61,23 @@ def exact_median(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFra
     key having at least one non-null value; with no ``keys``, one row in total
     (null median on empty input).
 
-    Rows are first counted per (key, value) with map-side combining, so what
-    is shuffled and ranked is the key's distinct values, never its rows: a
-    card holding a third of all rows costs as many rows as it has distinct
-    amounts, in a sort that spills. Without keys the distinct values are
-    bucketed first (:func:`global_median`), so no single task ranks them all.
+    Rows are first counted per (key, value) with map-side combining, and these counts
+    are summed into order-preserving buckets (:func:`value_bucket`). A running count over a key's
+    buckets finds those that hold the middle, and only their distinct values
+    are ranked. So no task ranks all amounts of a card that holds a third of all rows.
     """
     keys = list(keys)
-    if not keys:
-        return global_median(df, value)
-    per_value = (
-        df.where(F.col(value).isNotNull() & F.col(keys[0]).isNotNull())
-        .groupBy(*keys, F.col(value).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    by_key = Window.partitionBy(*keys)
-    running = by_key.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per_value.withColumns(
-        {"_vcum": F.sum("_n").over(running), "_total": F.sum("_n").over(by_key)}
-    ).withColumn("_vstart", F.col("_vcum") - F.col("_n"))
-    return _pick_middle(ranked, keys)
-
-
-def global_median(df: DataFrame, value: str) -> DataFrame:
-    """Exact median over all rows as a one-row DataFrame ``median, n``.
-
-    Distinct values are counted, grouped into order-preserving buckets
-    (:func:`value_bucket`), the buckets holding the middle ranks are found
-    from a running count over the bucket totals, and only those buckets'
-    distinct values are ranked.
-    """
-    per_value = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(F.col(value).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_b", value_bucket(F.col("_v")))
-    )
-    per_bucket = per_value.groupBy("_b").agg(F.sum("_n").alias("_bn"))
-    everything = Window.partitionBy(F.lit(0))
-    ordered = everything.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.col(value).isNotNull()
+    for key in keys:
+        known &= F.col(key).isNotNull()
+    bucket = value_bucket(F.col("_v"), 2 if keys else 3)
+    per_value = df.where(known).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", bucket)
+    by_key = Window.partitionBy(*(keys or [F.lit(0)]))
+    running = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = (
-        per_bucket.withColumns({"_cum": F.sum("_bn").over(ordered), "_total": F.sum("_bn").over(everything)})
+        per_value.groupBy(*keys, "_b")
+        .agg(F.sum("_n").alias("_bn"))
+        .withColumns({"_cum": F.sum("_bn").over(running), "_total": F.sum("_bn").over(by_key)})
         .withColumn("_before", F.col("_cum") - F.col("_bn"))
     )
     lo = F.floor((F.col("_total") + 1) / 2).cast("long")
@@ -111,32 +86,29 @@ def global_median(df: DataFrame, value: str) -> DataFrame:
     def holds(r: Column) -> Column:
         return (F.col("_before") < r) & (r <= F.col("_cum"))
 
-    targets = cum.where(holds(lo) | holds(hi)).select("_b", "_before", "_total")
-    within = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    targets = cum.where(holds(lo) | holds(hi)).select(*keys, "_b", "_before", "_total")
+    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        per_value.join(F.broadcast(targets), on="_b", how="inner")
+        per_value.join(targets, on=[*keys, "_b"], how="inner")
         .withColumn("_vcum", F.col("_before") + F.sum("_n").over(within))
         .withColumn("_vstart", F.col("_vcum") - F.col("_n"))
     )
-    return _pick_middle(ranked, [])
+    return _pick_middle(ranked, keys)
 
 
 def approx_median(
     df: DataFrame, value: str, keys: Sequence[str] = (), accuracy: int = 10000
 ) -> DataFrame:
-    """Approximate median per key from a mergeable quantile sketch.
+    """Approximate median per key from mergeable quantile sketches.
 
     The rank error is at most ``n / accuracy``, so the default stays well
-    within 1% of each key's count. Returns ``keys..., median, n``.
+    within 1% of each key's count. Returns ``keys..., middle, median, n, rows``: ``middle`` is one of the
+    values, ``median`` the mean of the values just below and just above the middle, ``n`` counts the non-null values.
     """
-    keys = list(keys)
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.percentile_approx(value, 0.5, accuracy).alias("median"),
-            F.count(F.lit(1)).alias("n"),
-        )
+    middle = F.percentile_approx(value, 0.5, accuracy)
+    above = -F.percentile_approx(-F.col(value), 0.5, accuracy)  # sketches give the lower of two middle values
+    return df.groupBy(*keys).agg(
+        middle.alias("middle"), ((middle + above) / 2).alias("median"), F.count(value).alias("n"), F.count(F.lit(1)).alias("rows")
     )
 
 

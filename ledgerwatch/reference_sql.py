@@ -175,6 +175,11 @@ def _numbered(loaded: str, id_col: str, value_col: str, source_col: str, prefix:
 
 # Star built from the cleaned rows, keeping the loaded location and channel ids,
 # and the star join used by every signal.
+def _most_frequent(column: str) -> str:
+    return f"""(SELECT {column} FROM clean c WHERE c.customer_id = k.customer_id AND {column} IS NOT NULL
+      GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)"""
+
+
 STAR_CTES = f"""
 dim_location AS {_numbered('location_loaded', 'location_id', 'country', 'transaction_country', 'LOC', 3)},
 dim_channel AS {_numbered('channel_loaded', 'channel_id', 'channel_type', 'channel', 'CH', 2)},
@@ -203,9 +208,9 @@ dim_merchant AS (
     AND g.risk_tier IS NOT DISTINCT FROM m.risk_tier
 ),
 one_customer AS (
-  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY
-    account_type NULLS FIRST, home_country NULLS FIRST, tenure_months NULLS FIRST, risk_segment NULLS FIRST) AS rn
-    FROM dim_customer WHERE customer_id IS NOT NULL) WHERE rn = 1
+  SELECT customer_id, {_most_frequent('customer_home_country')} AS home_country, {_most_frequent('account_type')} AS account_type,
+    {_most_frequent('customer_tenure_months')} AS tenure_months, {_most_frequent('customer_risk_segment')} AS risk_segment
+  FROM (SELECT DISTINCT customer_id FROM clean WHERE customer_id IS NOT NULL) k
 ),
 sj AS (
   SELECT f.transaction_id, f.customer_id, f.merchant_id,

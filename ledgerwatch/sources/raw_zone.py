@@ -9,7 +9,7 @@ empty text stays empty text and null stays null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,16 +30,28 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 # The writer spells empty text as a quoted empty field. The reader maps a
-# quoted empty field to a private-use character (never export text) so that it
-# stays apart from null, then turns it back into empty text.
+# quoted empty field to a private-use character, the mark, so that it stays apart from
+# null. Text that itself consists of marks is written with one more, so dropping one restores both.
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 EMPTY_MARK = "\ue000"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK}
 
 
-def restore_empty_text(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Turn the reader's empty-text marker back into empty text."""
-    return df.withColumns({c: F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in cols})
+ONLY_MARKS = f"^{EMPTY_MARK}+$"
+
+
+def mark_text(text: Column) -> Column:
+    """Text as it is to be written."""
+    return F.when(text.rlike(ONLY_MARKS), F.concat(F.lit(EMPTY_MARK), text)).otherwise(text)
+
+
+def unmark_text(text: Column) -> Column:
+    """Text as it was before it was written and read."""
+    return F.when(text.rlike(ONLY_MARKS), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
+def restore_text(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.withColumns({c: unmark_text(F.col(c)) for c in cols})
 
 
 class ExportMissingError(RuntimeError):
@@ -53,7 +65,7 @@ def land_raw_exports(raw: DataFrame, zone: str) -> str:
     stay as they were.
     """
     landing = new_version()
-    rows = raw.select(*RAW_COLUMNS).withColumn("landing", F.lit(landing))
+    rows = raw.select(*[mark_text(F.col(c)).alias(c) for c in RAW_TEXT_COLUMNS], "dt", F.lit(landing).alias("landing"))
     rows.write.options(**CSV_WRITE_OPTIONS).partitionBy("dt", "landing").mode("append").csv(zone)
     (
         rows.select(F.date_format("dt", "yyyy-MM-dd").alias("dt"), "landing")
@@ -81,7 +93,7 @@ def _latest_landings(spark: SparkSession, zone: str, ds: str | None = None) -> d
 def _read_paths(spark: SparkSession, zone: str, paths: list[str]) -> DataFrame:
     schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("landing", T.StringType(), True)])
     df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("basePath", zone).csv(paths)
-    return restore_empty_text(df.select(*RAW_COLUMNS), RAW_TEXT_COLUMNS)
+    return restore_text(df.select(*RAW_COLUMNS), RAW_TEXT_COLUMNS)
 
 
 def read_raw_exports(spark: SparkSession, zone: str) -> DataFrame:

@@ -11,18 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwatch.sources.raw_zone import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, EMPTY_MARK
+from ledgerwatch.sources.raw_zone import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, mark_text, unmark_text
 
 # Files with line breaks inside values cannot be split, so each holds a bounded number of rows.
 ROWS_PER_FILE = 1_000_000
-ONLY_MARKS = f"^{EMPTY_MARK}+$"
 
 
 def _typed(column: str, kind: T.DataType) -> Column:
     text = F.col(column)
     if isinstance(kind, T.StringType):
-        # The reader gives one mark for empty text; text that itself consists of marks was written with one more.
-        return F.when(text.rlike(ONLY_MARKS), F.expr(f"substring(`{column}`, 2)")).otherwise(text)
+        return unmark_text(text)
     value = text.try_cast(kind)
     problem = F.concat(F.lit(f"{column} does not hold a value of type {kind.simpleString()}: "), text)
     return F.when(text.isNotNull() & value.isNull(), F.raise_error(problem).cast(kind)).otherwise(value)
@@ -34,7 +32,7 @@ def write_typed_csv(df: DataFrame, path: str) -> None:
     for field in df.schema.fields:
         text = F.col(field.name).cast("string")
         if isinstance(field.dataType, T.StringType):
-            text = F.when(text.rlike(ONLY_MARKS), F.concat(F.lit(EMPTY_MARK), text)).otherwise(text)
+            text = mark_text(text)
         texts.append(text.alias(field.name))
     options = {**CSV_WRITE_OPTIONS, "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE}
     df.select(*texts).write.options(**options).csv(path)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwatch.operators.cleaning import clean_transactions, dedupe_by_key
 from ledgerwatch.operators.signals import signal_velocity
 from ledgerwatch.schemas import RAW_COLUMNS, RAW_SCHEMA, RAW_TEXT_COLUMNS
-from ledgerwatch.sources.raw_zone import CSV_READ_OPTIONS, landing_log, restore_empty_text
+from ledgerwatch.sources.raw_zone import CSV_READ_OPTIONS, landing_log, restore_text
 
 
 def export_stream(spark: SparkSession, zone: str, files_per_trigger: int = 64) -> DataFrame:
@@ -32,7 +32,7 @@ def export_stream(spark: SparkSession, zone: str, files_per_trigger: int = 64) -
         .csv(zone)
         .select(*RAW_COLUMNS, "landing")
     )
-    return restore_empty_text(stream, RAW_TEXT_COLUMNS)
+    return restore_text(stream, RAW_TEXT_COLUMNS)
 
 
 def start_landing(

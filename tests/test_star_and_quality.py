@@ -55,7 +55,7 @@ def test_fact_keeps_rows_without_location(spark):
 
 def test_star_join_one_row_per_fact_row(spark):
     clean = _clean(spark, [{9: "Current"}, {9: "Savings"}])
-    joined = D.star_join(D.build_star(clean))
+    joined = D.star_join(D.build_star(clean), D.resolve_customers(clean))
     assert joined.count() == 2
     assert joined.first()["transaction_datetime"] == dt.datetime(2025, 6, 1, 9, 30)
 

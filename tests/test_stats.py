@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.stats import approx_median, exact_median, global_median, global_rank, value_bucket
+from ledgerwatch.operators.stats import approx_median, exact_median, global_rank, value_bucket
 
 
 def _rows(seed, n_keys=6, n=400):
@@ -37,9 +37,9 @@ def test_global_median_matches_brute_force(spark):
         rows = _rows(seed)
         df = spark.createDataFrame(rows, "k string, v decimal(18,6)")
         values = [v for _, v in rows if v is not None]
-        assert global_median(df, "v").first()["median"] == statistics.median(values)
+        assert exact_median(df, "v").first()["median"] == statistics.median(values)
     empty = spark.createDataFrame([("a", None)], "k string, v decimal(18,6)")
-    assert global_median(empty, "v").first()["median"] is None
+    assert exact_median(empty, "v").first()["median"] is None
 
 
 def test_value_bucket_is_monotone(spark):
