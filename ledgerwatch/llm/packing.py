@@ -8,18 +8,20 @@ batches from one length at a time.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.storage import stored
-from ledgerwatch.llm.tokens import END_ID, encoded
+from ledgerwatch.llm.tokens import END_ID, encoded_slices, id_bytes
 
 LONGEST = 2048
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
-BATCH_BYTES = 8 << 20
+BATCH_IDS = 2 << 20
 
 
 def power_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
@@ -40,22 +42,23 @@ def cut_documents(docs: DataFrame, tokenizer: str, longest: int = LONGEST, end_i
         raise ValueError("the longest piece must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "start", "length", "ids", "doc_tokens"]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
-        pack = lambda rows: pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
         for batch in batches:
-            doc_ids, rows, size = batch.column("doc_id").to_pylist(), [], 0
-            for k, ids in encoded(batch.column("text"), tokenizer, end_id):
-                start = 0
-                for length in power_lengths(len(ids), longest):
-                    rows.append((doc_ids[k], start, length, ids[start : start + length].tobytes(), len(ids)))
-                    start += length
-                    size += 4 * length
-                    if size > BATCH_BYTES:
-                        yield pack(rows)
-                        rows, size = [], 0
-            if rows:
-                yield pack(rows)
+            for first, ids, offsets in encoded_slices(batch.column("text"), tokenizer, end_id):
+                tokens = np.diff(offsets)
+                lengths = [power_lengths(n, longest) for n in tokens.tolist()]
+                row = np.repeat(np.arange(len(tokens)), list(map(len, lengths)))
+                length = np.fromiter(itertools.chain.from_iterable(lengths), np.int64, len(row))
+                ends, at = np.cumsum(length), 0
+                while at < len(row):
+                    base = ends[at] - length[at]
+                    to = max(at + 1, int(np.searchsorted(ends, base + BATCH_IDS, side="right")))
+                    mine, end = row[at:to], ends[at:to]
+                    columns = [end - length[at:to] - offsets[mine], length[at:to]]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(pa.array(first + mine)), *map(pa.array, columns), id_bytes(ids[base : end[-1]], end - base), pa.array(tokens[mine])],
+                        ["doc_id", "start", "length", "ids", "doc_tokens"],
+                    )
+                    at = to
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.storage import create, new_file, new_folder, open_for_ranges, stored
-from ledgerwatch.llm.tokens import END_ID, encoded
+from ledgerwatch.llm.tokens import END_ID, encoded_slices
 
 MAGIC = b"TPLANES1"
 BLOCK_IDS = 1 << 16
@@ -33,7 +33,7 @@ BATCH_BYTES = 8 << 20
 
 
 class PlaneWriter:
-    """Writes one file; memory holds one block and the index."""
+    """Writes one file; memory holds one slice of texts and the index."""
 
     def __init__(self, sink):
         self.sink, self.at = sink, len(MAGIC)
@@ -42,9 +42,10 @@ class PlaneWriter:
         self.waiting = 0
         self.index: dict = {"block": BLOCK_IDS, "planes": [], "doc_id": [], "tokens": []}
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        self.index["doc_id"].append(doc_id)
-        self.index["tokens"].append(len(ids))
+    def add(self, doc_ids: list[int | None], tokens: list[int], ids: np.ndarray) -> None:
+        """Add documents, whose ids follow each other."""
+        self.index["doc_id"] += doc_ids
+        self.index["tokens"] += tokens
         self.rest.append(ids)
         self.waiting += len(ids)
         if self.waiting >= BLOCK_IDS:
@@ -117,11 +118,11 @@ def write_planes(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             part = batch.column("part")[0].as_py() if len(ids) else 0
-            for k, tokens in encoded(batch.column("text"), tokenizer, end_id):
+            for first, tokens, offsets in encoded_slices(batch.column("text"), tokenizer, end_id):
                 if writer is None:
                     path = new_file(folder, f"part-{part:06d}", ".planes")
                     writer = PlaneWriter(create(path))
-                writer.add(ids[k], tokens)
+                writer.add(ids[first : first + len(offsets) - 1], np.diff(offsets).tolist(), tokens)
         if writer:
             writer.close()
             counts = writer.index["tokens"]

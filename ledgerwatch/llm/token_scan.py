@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.storage import create, new_file, new_folder, open_for_ranges, stored
-from ledgerwatch.llm.tokens import encoded
+from ledgerwatch.llm.tokens import encoded_slices
 
 END_OF_TEXT = 49407  # <|endoftext|> of the word tokenizer
 ID_BYTES = 2
@@ -36,7 +36,7 @@ def write_flat(docs: DataFrame, tokenizer: str, separator: int = END_OF_TEXT) ->
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sink, tokens, doc_ids = None, 0, []
         for batch in batches:
-            for _, ids in encoded(batch.column("text"), tokenizer, separator, special_text=False):
+            for _, ids, _ in encoded_slices(batch.column("text"), tokenizer, separator, special_text=False):
                 if sink is None:
                     sink = create(path := new_file(folder, "tokens", ".bin"))
                 if ids.max() >> (8 * ID_BYTES):

@@ -13,13 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ledgerwatch.llm.words import text_slices
 
 END_ID = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 48
 WORD_END = "</w>"
 
@@ -50,63 +51,81 @@ class TextEncoder:
         self.word_end = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.word_end[[i for x, i in vocabulary.items() if x.endswith(WORD_END)]] = True
         self.by_word &= bool(self.word_end.any())
-        self.known: dict[bytes, bytes] = {b"": b""}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _run(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
         return [array("I", x.ids).tobytes() for x in found]
 
     def _run_letters(self, words: list[str]) -> list[bytes]:
         """Encode many words of letters in one go; the last token of each carries the word end."""
         if not words:
             return []
-        ids = np.array(self.letters.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
-        ends = ((np.flatnonzero(self.word_end[ids]) + 1) * 4).tolist()
-        data = ids.tobytes()
+        data = self._run(self.letters, [" ".join(words)])[0]
+        ends = ((np.flatnonzero(self.word_end[np.frombuffer(data, dtype="<u4")]) + 1) * 4).tolist()
         return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
-    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words not met before. A full stop or comma after a letter is a
-        token of its own, so such words share the ids of their stem."""
-        stems: dict[bytes, bytes] = {}
-        for word in words:
-            stems[word] = word[:-1] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else word
-        new = [x for x in {*stems.values(), b".", b","} if x not in self.known]
-        texts = [x.decode() for x in new]
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words not met before."""
+        letters = [w for w in words if w.isalpha()]
         # Lower-case letters in composed form are what the normalizer leaves alone.
-        plain = [x.isalpha() and (x.isascii() or (x.lower() == x and normalizers.NFC().normalize_str(x) == x)) for x in texts]
-        ids = dict(zip((n for n, p in zip(new, plain) if p), self._run_letters([t for t, p in zip(texts, plain) if p])))
-        ids |= zip((n for n, p in zip(new, plain) if not p), self._run(self.whole, [t for t, p in zip(texts, plain) if not p]))
-        of = lambda x: self.known[x] if x in self.known else ids[x]
-        return ids | {w: of(s) if s is w else of(s) + of(w[-1:]) for w, s in stems.items()}
+        composed = normalizers.NFC().normalize_str(" ".join(letters)).split(" ")
+        plain = [w for w, c in zip(letters, composed) if w.isascii() or (w == c and w.lower() == w)]
+        rest = list(words.difference(plain))
+        return dict(zip(plain, self._run_letters(plain))) | dict(zip(rest, self._run(self.whole, rest)))
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words met since the last two clearances are remembered."""
+        new = {w for w in words if w not in self.recent}
+        if new:
+            again = new & self.older.keys()
+            self.recent.update({w: self.older[w] for w in again})
+            self.recent.update(self._learn(new - again))
+        found = list(map(self.recent.__getitem__, words))
+        for word in [w for w in new if len(w) > LONGEST_REMEMBERED]:
+            del self.recent[word]
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.older, self.recent = self.recent, {}
+        return found
+
+    def encode_array(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and the offset of each text with the end of the last; null counts as empty.
+
+        Arrow tells words apart and puts their ids together, so Python sees each different word once.
+        """
+        texts = pc.fill_null(texts, "") if texts.null_count else texts
+        # Case may matter to combining marks (U+0300 to U+036F) and to the spelling of special tokens.
+        apart = pc.match_substring_regex(texts, "[\u0300-\u037f]|<\\|").to_numpy(zero_copy_only=False) if self.by_word else np.ones(len(texts), bool)
+        words = pc.split_pattern(pc.ascii_lower(pc.replace_substring(pc.if_else(pa.array(apart), "", texts), "\n", " ")), " ")
+        coded = words.flatten().dictionary_encode()
+        # A full stop or comma after a letter is a token of its own, so such words share the ids of their stem.
+        different = coded.dictionary
+        stopped = pc.match_substring_regex(different, r"\pL[.,]$")
+        stems = pc.if_else(stopped, pc.utf8_slice_codeunits(different, 0, -1), different)
+        pieces = self._ids_of(stems.to_numpy(zero_copy_only=False).tolist())  # several times as fast as to_pylist
+        stops = dict(zip(".,", self._ids_of([".", ","])))
+        places = np.flatnonzero(stopped.to_numpy(zero_copy_only=False))
+        for k, word in zip(places.tolist(), different.take(pa.array(places)).to_numpy(zero_copy_only=False)):
+            pieces[k] += stops[word[-1]]
+        joined = pa.array(pieces, pa.large_binary()).take(coded.indices)
+        _, ends, data = joined.buffers()
+        ids = np.frombuffer(data, dtype="<u4") if data is not None else np.zeros(0, "<u4")
+        offsets = (np.frombuffer(ends, dtype=np.int64)[: len(joined) + 1] // 4)[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        ids = ids[: offsets[-1]]
+        if not apart.any():
+            return ids, offsets
+        rows = np.flatnonzero(apart)
+        whole = dict(zip(rows.tolist(), self._run(self.whole, texts.take(pa.array(rows)).to_pylist())))
+        parts = [np.frombuffer(whole[k], "<u4") if k in whole else ids[offsets[k] : offsets[k + 1]] for k in range(len(texts))]
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts])])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; null counts as empty."""
-        if not self.by_word:
-            return self._run(self.whole, [x or "" for x in texts])
-        split = []
-        for text in texts:
-            data = (text or "").encode()
-            # Case may matter to combining marks (first byte CC or CD) and to the spelling of special tokens.
-            if b"\xcc" not in data and b"\xcd" not in data and b"<|" not in data:
-                data = data.lower()
-                split.append(data.replace(b"\n", b" ").split(b" "))
-            else:
-                split.append(None)
-        new = set().union(*filter(None, split)) - self.known.keys()
-        learned = self._learn(new) if new else {}
-        if len(self.known) + len(learned) > REMEMBERED_WORDS:
-            learned |= {w: self.known[w] for w in set().union(*filter(None, split)) & self.known.keys()}
-            self.known = {b"": b""}
-        passing = {w: i for w, i in learned.items() if len(w) > LONGEST_REMEMBERED}
-        self.known |= learned
-        out = [b"".join(map(self.known.__getitem__, words)) if words else b"" for words in split]
-        for word in passing:
-            self.known.pop(word, None)
-        whole = [k for k, words in enumerate(split) if words is None]
-        for k, ids in zip(whole, self._run(self.whole, [texts[k] for k in whole]) if whole else []):
-            out[k] = ids
-        return out
+        if not texts:
+            return []
+        ids, offsets = self.encode_array(pa.array(texts, pa.string()))
+        return [ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
 
 
 @functools.cache
@@ -116,10 +135,26 @@ def encoder(path: str, special_text: bool = True) -> TextEncoder:
     return TextEncoder(path, special_text)
 
 
+def encoded_slices(texts: pa.Array, path: str, end_id: int = END_ID, special_text: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Texts in slices of bounded size: number of the first row, the ids of all rows, each
+    with the end id appended, and the offset of each row with the end of the last."""
+    for first, last in text_slices(texts):
+        ids, offsets = encoder(path, special_text).encode_array(texts.slice(first, last - first))
+        offsets = offsets + np.arange(last - first + 1)
+        whole, own = np.full(offsets[-1], end_id, dtype="<u4"), np.ones(offsets[-1], dtype=bool)
+        own[offsets[1:] - 1] = False
+        whole[own] = ids
+        yield first, whole, offsets
+
+
 def encoded(texts: pa.Array, path: str, end_id: int = END_ID, special_text: bool = True) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and ids of each text in turn, with the end id appended."""
-    end = np.array([end_id], dtype="<u4").tobytes()
-    for first, last in text_slices(texts):
-        found = encoder(path, special_text).encode(texts.slice(first, last - first).to_pylist())
-        for k, ids in enumerate(found):
-            yield first + k, np.frombuffer(ids + end, dtype="<u4")
+    for first, ids, offsets in encoded_slices(texts, path, end_id, special_text):
+        for k, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+            yield first + k, ids[start:end]
+
+
+def id_bytes(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Runs of ids that follow each other, each ending at one of ``ends``, as binary values without copying them."""
+    offsets = np.concatenate([[0], ends * 4]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(ids))])
