@@ -28,6 +28,7 @@ VERBATIM = 13  # so many words in a row are a quotation, however long the item i
 BLOCK_BYTES = 16 << 20
 ITEM_BYTES = 100  # what an item takes besides its text
 FILTER_BITS = 20
+HITS = 1 << 21  # equal seeds, or words, that are compared at a time
 
 
 def seed_hashes(words: np.ndarray, firsts: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
@@ -70,37 +71,83 @@ class Passages:
             known[hashes >> np.uint64(64 - FILTER_BITS)] = True
             self.seeds.append((hashes[order], at[order], known))
 
-    def find(self, words: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int, float]]:
-        """Text number, item number and share of equal words of every passage found."""
-        tried = []
+    def _hits(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions in the texts and in the items with equal seeds, in parts of about ``HITS``."""
         for mask, (seeds, places, known) in zip(self.masks, self.seeds):
             hashes, at = seed_hashes(words, firsts, mask)
             maybe = known[hashes >> np.uint64(64 - FILTER_BITS)]
             hashes, at = hashes[maybe], at[maybe]
             low, high = np.searchsorted(seeds, hashes, "left"), np.searchsorted(seeds, hashes, "right")
-            hits = high - low
-            place = places[np.repeat(low, hits) + np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)]
-            tried.append(np.stack([np.repeat(at, hits), place], axis=1))
-        at, place = np.concatenate(tried).T
-        item = np.searchsorted(self.firsts, place, side="right") - 1
-        text = np.searchsorted(firsts, at, side="right") - 1
+            total, start = np.cumsum(high - low), 0
+            while start < len(at):
+                before = total[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(total, before + HITS, side="right")))
+                hits = high[start:end] - low[start:end]
+                within = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
+                yield np.repeat(at[start:end], hits), places[np.repeat(low[start:end], hits) + within]
+                start = end
+
+    def _compare(self, item: int, starts: np.ndarray, low: np.ndarray, high: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Largest share of equal words for each place at which an item could start in a text, and whether it is quoted there.
+
+        The text's words are those from ``low`` up to before ``high``."""
+        own = self.words[self.firsts[item] : self.firsts[item + 1]]
+        window, best, quoted = min(len(own), self.window), [], []
+        rows = max(1, HITS // len(own))
+        for k in range(0, len(starts), rows):
+            place = starts[k : k + rows, None] + np.arange(len(own))
+            equal = (place >= low[k : k + rows, None]) & (place < high[k : k + rows, None])
+            equal &= words[np.clip(place, 0, len(words) - 1)] == own
+            total = np.pad(np.cumsum(equal, axis=1), ((0, 0), (1, 0)))
+            best.append((total[:, window:] - total[:, :-window]).max(axis=1) / window)
+            quoted.append((total[:, VERBATIM:] - total[:, :-VERBATIM]).max(axis=1) == VERBATIM if len(own) >= VERBATIM else np.zeros(len(place), bool))
+        return np.concatenate(best), np.concatenate(quoted)
+
+    def find(self, words: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int, float]]:
+        """Text number, item number and share of equal words of every passage found.
+
+        In repetitive texts nearly every place may be worth a comparison. They are compared many at
+        a time, and an item found word for word in a text is not sought there again.
+        """
         found: dict[tuple[int, int], float] = {}
-        for t, i, start in np.unique(np.stack([text, item, at - (place - self.firsts[item])], axis=1), axis=0).tolist():
-            own = self.words[self.firsts[i] : self.firsts[i + 1]]
-            window = min(len(own), self.window)
-            a, b = max(start, int(firsts[t])), min(start + len(own), int(firsts[t + 1]))
-            if b - a < min(self.share * window, VERBATIM):
-                continue
-            equal = np.zeros(len(own) + 1, dtype=np.int64)
-            equal[1 + a - start : 1 + b - start] = words[a:b] == own[a - start : b - start]
-            total = np.cumsum(equal)
-            best = float((total[window:] - total[:-window]).max()) / window
-            quoted = len(own) >= VERBATIM and (total[VERBATIM:] - total[:-VERBATIM]).max() == VERBATIM
-            if best >= self.share or quoted:
-                found[t, i] = max(best, found.get((t, i), 0.0))
+        items, parts, waiting = len(self.firsts) - 1, [], 0
+        span = len(words) + int(np.diff(self.firsts).max(initial=0)) + 1
+        whole = np.zeros(0, dtype=np.int64)
+
+        def settle() -> None:
+            nonlocal whole
+            for pair_item, keys in _runs(np.unique(np.concatenate(parts)), span, items):
+                text, start = keys // span // items, keys % span - (span - len(words))
+                best, quoted = self._compare(pair_item, start, firsts[text], firsts[text + 1], words)
+                good = (best >= self.share) | quoted
+                for t, share in zip(text[good].tolist(), best[good].tolist()):
+                    found[t, pair_item] = max(share, found.get((t, pair_item), 0.0))
+            whole = np.array([t * items + i for (t, i), share in found.items() if share == 1.0], dtype=np.int64)
+
+        for at, place in self._hits(words, firsts):
+            item = np.searchsorted(self.firsts, place, side="right") - 1
+            pair = (np.searchsorted(firsts, at, side="right") - 1) * items + item
+            keys = pair * span + (at - (place - self.firsts[item])) + (span - len(words))
+            keys = np.unique(keys[~np.isin(pair, whole)] if len(whole) else keys)
+            parts.append(keys)
+            waiting += len(keys)
+            if waiting >= HITS // 8:
+                settle()
+                parts, waiting = [], 0
+        if waiting:
+            settle()
         return [(t, i, share) for (t, i), share in found.items()]
 
 
+def _runs(keys: np.ndarray, span: int, items: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Keys by item."""
+    item = keys // span % items
+    order = np.argsort(item, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
+        if len(part):
+            yield int(item[part[0]]), keys[part]
+
+
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, share: float = SHARE) -> DataFrame:
     """Benchmark items that occur in documents.
 

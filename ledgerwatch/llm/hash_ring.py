@@ -21,14 +21,19 @@ FINE = 8
 REPLICAS = 64
 
 
-def ring_places(spark, shards: int, replicas: int = REPLICAS, cells: int = CELLS) -> DataFrame:
-    """Home shard of each ``cell``: the next place clockwise, with its ``place`` number."""
-    stands = (
+def ring_stands(spark, shards: int, replicas: int = REPLICAS, cells: int = CELLS) -> DataFrame:
+    """Cells at which a shard stands, as ``cell`` and ``home``."""
+    return (
         spark.range(shards * replicas)
         .select(F.expr(f"id div {replicas}").cast("int").alias("shard"), F.pmod(F.xxhash64(F.lit("place"), "id"), F.lit(cells)).alias("cell"))
         .groupBy("cell")
         .agg(F.min("shard").alias("home"))
     )
+
+
+def ring_places(spark, shards: int, replicas: int = REPLICAS, cells: int = CELLS) -> DataFrame:
+    """Home shard of each ``cell``: that of the next place clockwise."""
+    stands = ring_stands(spark, shards, replicas, cells)
     clockwise = Window.orderBy("cell").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     everywhere = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
@@ -55,24 +60,29 @@ def assign_shards(rows: DataFrame, key: list[str], shards: int, replicas: int =
 
     counts = placed.groupBy("cell", "fine").agg(F.count("*").alias("n"))
     homes = counts.join(F.broadcast(ring_places(spark, shards, replicas)), "cell")
-    # A shard keeps its own rows in ring order up to its capacity, and sends on the rest.
-    own = Window.partitionBy("home").orderBy("cell", "fine").rowsBetween(Window.unboundedPreceding, -1)
+    # A shard keeps its own rows up to its capacity and sends on the rest. Cells come in a random but
+    # fixed order, so rows are sent on from all around the ring, and from the same places next time.
+    own = Window.partitionBy("home").orderBy(F.xxhash64(F.lit("order"), "cell", "fine"), "cell", "fine").rowsBetween(Window.unboundedPreceding, -1)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
     capacity = F.expr(f"total div {shards} + if(home < total % {shards}, 1, 0)")
     homes = homes.crossJoin(F.broadcast(total)).withColumn("capacity", capacity).withColumn("held", F.coalesce(F.sum("n").over(own), F.lit(0)))
     homes = stored(homes.withColumn("stay", F.expr("greatest(0, least(n, capacity - held))")), "ring-cells")
 
-    # Room left in each shard stands at its first place on the ring. Overflow and room
-    # add up to the same number, so the k-th row sent on gets the k-th free slot, counted
-    # clockwise from the point where no row is waiting.
+    # Room left in a shard is spread evenly over all its places on the ring, so rows sent on find some
+    # soon. Overflow and room add up to the same number, so the k-th row sent on gets the
+    # k-th free slot, counted clockwise from the point where no row is waiting.
     loads = homes.groupBy("home").agg(F.sum("n").alias("load"))
-    stands = ring_places(spark, shards, replicas).groupBy("home").agg(F.min("cell").alias("cell"))
+    stands = ring_stands(spark, shards, replicas)
     everyone = spark.range(shards).select(F.col("id").cast("int").alias("home"))
     room = (
         everyone.join(loads, "home", "left").join(stands, "home", "left").crossJoin(F.broadcast(total))
         .select("home", F.coalesce("cell", F.lit(0)).alias("cell"), F.lit(FINE).alias("fine"), F.least(F.coalesce("load", F.lit(0)), capacity).alias("taken"), capacity.alias("capacity"))
-        .select("*", (F.col("capacity") - F.col("taken")).alias("free"))
+        .select("*", (F.col("capacity") - F.col("taken")).alias("all_free"))
     )
+    of_shard = Window.partitionBy("home")
+    room = room.withColumns({"k": F.row_number().over(of_shard.orderBy("cell")) - 1, "stands": F.count("*").over(of_shard)})
+    room = room.withColumn("free", F.expr("all_free div stands + if(k < all_free % stands, 1, 0)"))
+    room = room.withColumn("taken", F.expr("taken + k * (all_free div stands) + least(k, all_free % stands)"))
     steps = (
         homes.select("cell", "fine", F.lit(-1).alias("to"), (F.col("n") - F.col("stay")).alias("sent"), F.lit(0).cast("long").alias("free"), F.lit(0).cast("long").alias("taken"))
         .unionByName(room.select("cell", "fine", F.col("home").alias("to"), F.lit(0).cast("long").alias("sent"), "free", "taken"))

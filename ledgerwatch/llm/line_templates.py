@@ -158,12 +158,15 @@ def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFra
     recurring = stored(recurring.where("n >= needed").select("template", F.col("first.original").alias("first")), "templates")
     dropped = lines.join(recurring, "template").where("again or original != first")
     numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last_line"))))
-    dropped = stored(dropped.groupBy(F.col("row_key").alias("dropped_key")).agg(numbers.alias("dropped_numbers")), "dropped-lines")
-    gone = F.col("dropped_numbers")
-    split = F.split("text", "\n", -1)
-    left = F.filter(split, lambda line, k: ~F.array_contains(gone, k) | (F.btrim(line, F.lit(" \t\v\f\r")) == ""))
-    kept = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = docs.join(dropped.hint("merge"), F.xxhash64(docs["doc_id"], docs["text"]) == dropped["dropped_key"], "left")  # sorts both sides, whatever their sizes
-    counts = {"lines": F.size(split), "dropped_lines": F.size(split) - F.size(left)}
-    names = [F.col(c) if c != "text" else kept.alias("text") for c in docs.columns if c not in counts]
-    return out.select(*names, F.when(F.col("text").isNull(), 0).otherwise(counts["lines"]).alias("lines"), F.when(gone.isNull(), 0).otherwise(counts["dropped_lines"]).alias("dropped_lines"))
+    dropped = stored(dropped.groupBy(F.col("row_key").alias("key")).agg(numbers.alias("numbers")), "dropped-lines")
+    # The other columns travel as one, so that none can clash with those used here.
+    rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), row_key.alias("key"))
+    rows = rows.join(dropped.hint("merge"), "key", "left").withColumn("split", F.split("text", "\n", -1))  # sorts both sides, whatever their sizes
+    gone = F.filter("numbers", lambda k: F.btrim(F.get("split", k), F.lit(" \t\v\f\r")) != "")
+    rows = rows.withColumn("left", F.array_except(F.sequence(F.lit(0), F.size("split") - 1), gone))
+    kept = F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join(F.transform("left", lambda k: F.get("split", k)), "\n"))
+    lines = F.when(F.col("text").isNull(), 0).otherwise(F.size("split"))
+    less = F.when(F.col("left").isNull(), 0).otherwise(F.size("split") - F.size("left"))
+    counts = {"lines": lines, "dropped_lines": less}
+    names = [F.col("row")[c].alias(c) if c != "text" else kept.alias("text") for c in docs.columns if c not in counts]
+    return rows.select(*names, *[c.alias(n) for n, c in counts.items()])

@@ -33,14 +33,19 @@ BLOCK_SETS = 2000
 BASE = 1.001
 RATE = 20.0
 TOP = 2**16 - 1
+STREAM = np.uint64(0x9E3779B97F4A7C15)  # an element's values come from the splitmix64 series that starts at its hash
+DRAWN_AT_ONCE = 1 << 14
 SLACK = 0.13  # over five standard deviations of an estimate from 256 registers
 
 
 def distinct_shingles(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text in turn, and the offsets of the texts."""
     hashes, owner = shingle_hashes(*word_hashes(*text_bytes(texts)), width)
-    order = np.lexsort((hashes, owner))
+    order = np.argsort(owner, kind="stable")  # nearly in order already
     hashes, owner = hashes[order], owner[order]
+    ends = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
+    for start, end in zip(ends[:-1], ends[1:]):
+        hashes[start:end].sort()
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
     return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
@@ -56,17 +61,21 @@ def registers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     sizes = np.diff(offsets)
     lowest = np.full((len(sizes), REGISTERS), np.inf)
-    todo, limit = np.flatnonzero(sizes > 0), np.log(REGISTERS) + 5
+    todo, limit = np.flatnonzero(sizes > 0), np.log(REGISTERS) + 3
     while len(todo):
         rows = np.repeat(np.arange(len(todo)), sizes[todo])
-        state = hashes[np.repeat(offsets[todo] - np.cumsum(sizes[todo]) + sizes[todo], sizes[todo]) + np.arange(len(rows))]
-        most, value, drawn = (limit / sizes[todo])[rows], np.zeros(len(rows)), np.full(len(todo) * REGISTERS, np.inf)
+        seeds = hashes[np.repeat(offsets[todo] - np.cumsum(sizes[todo]) + sizes[todo], sizes[todo]) + np.arange(len(rows))]
+        most, value, drawn, step = (limit / sizes[todo])[rows], np.zeros(len(rows)), np.full(len(todo) * REGISTERS, np.inf), 0
         while len(rows):
-            state = mix(state)
-            value = value - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / REGISTERS
-            go = value <= most
-            rows, state, value, most = rows[go], state[go], value[go], most[go]
-            np.minimum.at(drawn, rows * REGISTERS + (state & np.uint64(REGISTERS - 1)).astype(np.int64), value)
+            # Small sets need many values of few elements, which are drawn several at a time.
+            steps = step + np.arange(max(1, min(64, DRAWN_AT_ONCE // len(rows))), dtype=np.uint64)
+            state = mix(seeds[:, None] + steps * STREAM)
+            values = value[:, None] - np.cumsum(np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53), axis=1) / REGISTERS
+            within = values <= most[:, None]
+            at = (rows * REGISTERS)[:, None] + (state & np.uint64(REGISTERS - 1)).astype(np.int64)
+            np.minimum.at(drawn, at[within], values[within])
+            go, step = within[:, -1], step + len(steps)
+            rows, seeds, value, most = rows[go], seeds[go], values[go, -1], most[go]
         lowest[todo] = drawn.reshape(-1, REGISTERS)
         todo, limit = todo[np.isinf(lowest[todo]).any(axis=1)], limit * 2
     with np.errstate(divide="ignore"):

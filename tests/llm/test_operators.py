@@ -3,10 +3,12 @@
 import base64
 import hashlib
 import re
+import time
 import zipfile
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -16,6 +18,7 @@ from ledgerwatch.llm import (
 from ledgerwatch.llm.components import connected_components
 from ledgerwatch.llm.storage import open_for_ranges
 from ledgerwatch.llm.tokens import default_tokenizer, encoded
+from ledgerwatch.llm.words import text_bytes, word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 RNG = np.random.default_rng(5)
@@ -55,8 +58,6 @@ def components(nodes, links):
 
 def test_token_files_round_trip(spark, corpus):
     expected, start = {}, 0
-    import pyarrow as pa
-
     for k, ids in encoded(pa.array([t for _, t in corpus]), default_tokenizer()):
         expected[k] = (start, ids.tobytes())
         start += len(ids)
@@ -126,7 +127,20 @@ def test_most_rows_stay_when_a_shard_is_added(spark):
     table = spark.range(4000)
     before = {r["id"]: r["shard"] for r in hash_ring.assign_shards(table, ["id"], 8).collect()}
     after = {r["id"]: r["shard"] for r in hash_ring.assign_shards(table, ["id"], 9).collect()}
-    assert sum(before[k] != after[k] for k in before) < 0.5 * len(before)  # dealing anew would move eight ninths
+    moved = sum(before[k] != after[k] for k in before) / len(before)
+    assert moved < 0.25, moved  # a ninth must move, dealing anew would move eight ninths
+
+
+def test_overflow_stops_soon_and_all_around_the_ring(spark):
+    homes = {r["cell"]: r["home"] for r in hash_ring.ring_places(spark, 16).collect()}
+    placed = hash_ring.assign_shards(spark.range(20_000), ["id"], 16).selectExpr("shard", f"pmod(xxhash64(id), {hash_ring.CELLS}) cell").collect()
+    stands = defaultdict(list)
+    for r in hash_ring.ring_stands(spark, 16).collect():
+        stands[r["home"]].append(r["cell"])
+    sent = [r for r in placed if homes[r["cell"]] != r["shard"]]
+    assert {r["cell"] * 4 // hash_ring.CELLS for r in sent} == {0, 1, 2, 3}
+    way = [min((cell - r["cell"]) % hash_ring.CELLS for cell in stands[r["shard"]]) for r in sent]
+    assert np.mean(way) < hash_ring.CELLS / 16
 
 
 def test_archives_round_trip(spark):
@@ -168,6 +182,15 @@ def test_passages_with_substituted_words_are_found(spark, corpus):
     assert {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 6, 7}
 
 
+def test_repetitive_texts_are_searched_in_seconds():
+    same, mixed = " ".join(["la"] * 200), " ".join(["la", "la", "di"] * 70)
+    passages = decontamination.Passages([1, 2], [same, mixed], decontamination.WINDOW, decontamination.SHARE)
+    texts = [" ".join(["la"] * 100_000), " ".join(["la", "du"] * 50_000), "la " * 12]
+    started = time.monotonic()
+    found = passages.find(*word_hashes(*text_bytes(pa.array(texts))))
+    assert {(t, i): round(share, 2) for t, i, share in found} == {(0, 0): 1.0} and time.monotonic() - started < 20
+
+
 def test_long_benchmarks_are_sought_in_blocks_of_bounded_size(spark, monkeypatch):
     texts, sizes, passages = [prose(300) for _ in range(12)], [], decontamination.Passages
 
@@ -195,6 +218,18 @@ def test_recurring_lines_are_dropped_after_their_first_document(spark):
     assert found[13]["text"] == ""
 
 
+def test_columns_with_the_same_names_keep_their_values(spark):
+    boiler = "All rights to these notes stay with the harbour office of the town"
+    names = ["numbers", "dropped_numbers", "key", "row", "lines", "dropped_lines"]
+    rows = [(k, f"{prose(12)}\n{boiler}", *[f"{n}{k}" for n in names]) for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    out = corpus_pipeline.own_lines(spark, docs, "")
+    assert out.columns == docs.columns
+    assert {tuple(r)[2:] for r in out.collect()} == {r[2:] for r in rows} and sum(boiler in r["text"] for r in out.collect()) == 1
+    found = line_templates.drop_recurring_lines(docs).where("doc_id = 3").first()
+    assert (found["lines"], found["dropped_lines"], found["key"]) == (2, 1, "key3")
+
+
 def test_recurring_lines_are_found_among_the_same_neighbours(spark):
     header, block = ["The archive of the harbour town", "Open to all who can read"], ["First rule of the house", "Second rule is much like it", "Third rule ends the list"]
     own = [prose(90) for _ in range(4)]
