@@ -22,8 +22,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that recur across documents, and documents of which nothing is left."""
-    cleaned = line_templates.drop_recurring_lines(docs)
-    left = cleaned.where("dropped_lines < lines or dropped_lines = 0").select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    cleaned = line_templates.drop_recurring_lines(docs.select("doc_id", "text", others))
+    left = cleaned.where("dropped_lines < lines or dropped_lines = 0")
+    left = left.select(*[F.col("others")[c].alias(c) if c != "text" else F.col("text") for c in docs.columns])
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
