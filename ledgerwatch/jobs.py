@@ -117,14 +117,17 @@ class Run:
     def latest_export_date(self) -> str:
         return self.raw.agg(F.date_format(F.max("dt"), "yyyy-MM-dd").alias("d")).first()["d"]
 
+    SEEDS = {
+        "fact_transactions": "fact_loaded",
+        "dim_customer": "customer_loaded",
+        "dim_merchant": "merchant_loaded",
+        "dim_location": "location_loaded",
+        "dim_channel": "channel_loaded",
+    }
+
     def seed(self) -> dict[str, DataFrame]:
-        return {
-            "fact_transactions": self.table("fact_loaded"),
-            "dim_customer": self.table("customer_loaded"),
-            "dim_merchant": self.table("merchant_loaded"),
-            "dim_location": self.table("location_loaded"),
-            "dim_channel": self.table("channel_loaded"),
-        }
+        """The warehouse as loaded earlier."""
+        return {name: self.table(table) for name, table in self.SEEDS.items()}
 
 
 def _scored_cols(run: Run, *cols: str) -> DataFrame:
@@ -691,9 +694,14 @@ def run_daily_load(
 
 
 def backfill_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every export date replayed in order; returns the final fact."""
+    """Every export date replayed in order; returns the final fact.
+
+    A stopped backfill goes on where it was. One over changed input files starts anew, in a
+    warehouse of its own, since a changed export can change the load of every later date.
+    """
     run = Run(spark, tables_dir, "backfill")
-    return daily.backfill_daily_loads(spark, run.raw, f"{run.root}/warehouse", run.seed())
+    inputs = [run.fingerprint(name) for name in ("txn_export", *run.SEEDS.values())]
+    return daily.backfill_daily_loads(spark, run.raw, f"{run.root}/warehouse-{derivation_tag(*inputs)}", run.seed())
 
 
 # Models.
