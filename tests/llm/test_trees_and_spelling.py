@@ -27,7 +27,7 @@ def plain_tree(leaves):
     return level[0], beside
 
 
-@pytest.mark.parametrize("sizes", [{}, {"one": 1}, {None: 1, "a": 17, "é": 3}, {"large": 8210, "b": 4096, None: 4097, "c": 1, **{f"s{k}": 2 for k in range(20)}}])
+@pytest.mark.parametrize("sizes", [{}, {"one": 1}, {None: 1, "a": 17, "é": 3}, {"large": 8210, "b": 4096, None: 4097, "c": 1, **{f"s{k}": 2 for k in range(20)}}, {f"s{k}": k % 4 + 1 for k in range(5000)}])
 def test_manifest_equals_a_plain_tree(spark, sizes):
     rows = [(None if k == 0 else k * 3, group, sha(f"{group}{k}"), sha(f"{group}{k}" + "!" * (k % 7 == 0))) for group, n in sizes.items() for k in range(n)]
     table = spark.createDataFrame(rows[::-1], "key long, group string, leaf string, received string")
