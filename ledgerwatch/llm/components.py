@@ -16,15 +16,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     those that are their component's smallest. Each round links nodes to the smallest
     neighbour of their neighbours, which halves paths at least, so the number of
     rounds grows with the logarithm of the longest path. No node's neighbours are
-    ever gathered in one row.
+    ever gathered in one row, and each join can split those of a hub among tasks, since
+    what it adds to them is stored first.
     """
     down = lambda df: df.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, state = stored(down(links), "links"), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        larger = down(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest-neighbours")
+        larger = stored(down(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))), "larger-links")
+        lowest = stored(larger.groupBy("a").agg(F.min("b").alias("low")), "lowest-neighbours")
         smaller = larger.join(lowest, "a")
         links = stored(down(smaller.select("a", F.col("low").alias("b")).unionByName(smaller.select(F.col("b").alias("a"), F.col("low").alias("b")))), "links")
         seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

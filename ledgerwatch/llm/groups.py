@@ -48,14 +48,14 @@ def by_group(key: str, work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBat
     return run
 
 
-def in_blocks(members: DataFrame, key: str, row: str, most_rows: int, useful: str = "n > 1") -> DataFrame:
+def in_blocks(members: DataFrame, key: str, row: str, most_rows: int, useful: str = "count(*) > 1") -> DataFrame:
     """Split the groups of ``key`` into blocks of about ``most_rows`` rows and pair them.
 
     Adds ``group``, ``block`` and ``same``. Rows of a group with ``same`` belong to one block; otherwise
     to two, of which only pairs across blocks are still to be compared. Groups that fail
-    ``useful``, a condition on their number of rows ``n``, are left out.
+    ``useful``, a condition on all their rows, are left out.
     """
-    sizes = stored(members.groupBy(key).agg(F.count("*").alias("n")).where(useful), "group-sizes")
+    sizes = stored(members.groupBy(key).agg(F.count("*").alias("n"), F.expr(useful).alias("useful")).where("useful").drop("useful"), "group-sizes")
     split = members.join(sizes, key).withColumn("blocks", F.expr(f"(n - 1) div {most_rows} + 1"))
     split = split.withColumn("block", F.pmod(F.xxhash64(row), "blocks")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     group = F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))

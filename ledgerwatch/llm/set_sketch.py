@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import connected_components
@@ -191,8 +191,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     with a null id. Rows that repeat an id are judged alike if their texts are equal.
 
     Documents with equal sets are one node from the start, so copies cost nothing
-    further. Within a band's bucket every set is first compared with the smallest and
-    the previous one; after that only sets not yet connected are compared with each
+    further. Within a band's bucket every set is first compared with those of the smallest and
+    the largest id; after that only sets not yet connected are compared with each
     other, all of them.
     """
     sketches = stored(docs.select("doc_id", "text").mapInArrow(_sketch, "doc_id long, n_shingles long, key long, key_2 long, sketch binary"), "sketches")
@@ -201,13 +201,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     rows = band_rows(percent)
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // rows - 1)), lambda k: F.xxhash64(k, F.substring("sketch", k * 2 * rows + 1, F.lit(2 * rows))))
-    in_band = Window.partitionBy("bucket").orderBy("set_id")
-    met = sets.select("set_id", F.explode(bands).alias("bucket")).select(
-        "bucket", "set_id",
-        F.lag("set_id").over(in_band).alias("previous"), F.lead("set_id").over(in_band).alias("next"),
-        F.first("set_id").over(in_band).alias("first"),
-    )
-    met = stored(met.where("previous is not null or next is not null"), "buckets")
+    placed = sets.select("set_id", F.explode(bands).alias("bucket"))
+    # A bucket may hold a large share of all sets, so its ends are aggregated and joined rather than sorted out in one task.
+    ends = placed.groupBy("bucket").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    met = stored(placed.join(stored(ends, "buckets"), "bucket"), "sets-in-buckets")
 
     # The sets themselves are made again for those documents only that met another.
     wanted = met.select("set_id").distinct()
@@ -223,14 +220,13 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         both = likely.join(full("a"), "a").join(full("b"), "b").withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
         return stored(both.where(f"100 * common >= {percent} * (size(set_a) + size(set_b) - common)").select("a", "b"), "confirmed-pairs")
 
-    near = met.where("previous is not null").select(F.explode(F.array("previous", "first")).alias("a"), F.col("set_id").alias("b")).distinct()
-    near = stored(near, "near-pairs")
-    links = confirmed(near)
+    near = met.select("set_id", F.explode(F.array("first", "last")).alias("end")).where("set_id != end")
+    near = near.select(F.least("set_id", "end").alias("a"), F.greatest("set_id", "end").alias("b")).distinct()
+    links = confirmed(stored(near, "near-pairs"))
     parts = connected_components(links)
     placed = met.select("bucket", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.select("bucket", "set_id", F.coalesce("component", "set_id").alias("part"))
-    apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    placed = in_blocks(placed.join(apart, "bucket", "left_semi"), "bucket", "set_id", BLOCK_SETS)
+    placed = in_blocks(placed, "bucket", "set_id", BLOCK_SETS, "min(part) < max(part)")
     placed = placed.join(shingles, "set_id").repartition("group").sortWithinPartitions("group")
     more = placed.mapInArrow(by_group("group", functools.partial(_join_parts, percent=percent)), "a long, b long")
     links = links.unionByName(stored(more, "joined-parts"))
