@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.storage import stored
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node links either to one smaller node, or only to larger ones."""
+    end = lambda name, up: F.struct(F.col(name).alias("node"), F.lit(up).alias("up"))
+    ends = links.select(F.inline(F.array(end("a", 1), end("b", 0))))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return nodes.agg(F.count_if(F.expr("ups > 1 or ups = 1 and least = 0"))).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node that each linked node can reach.
 
@@ -17,18 +25,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour of their neighbours, which halves paths at least, so the number of
     rounds grows with the logarithm of the longest path. No node's neighbours are
     ever gathered in one row, and each join can split those of a hub among tasks, since
-    what it adds to them is stored first.
+    what it adds to them is stored first. Links that already lead to the smallest nodes take no round.
     """
     down = lambda df: df.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, state = stored(down(links), "links"), None
-    while True:
+    links = stored(down(links), "links")
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest-neighbours")
         larger = stored(down(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))), "larger-links")
         lowest = stored(larger.groupBy("a").agg(F.min("b").alias("low")), "lowest-neighbours")
         smaller = larger.join(lowest, "a")
         links = stored(down(smaller.select("a", F.col("low").alias("b")).unionByName(smaller.select(F.col("b").alias("a"), F.col("low").alias("b")))), "links")
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = seen
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -222,14 +222,13 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     near = met.select("set_id", F.explode(F.array("first", "last")).alias("end")).where("set_id != end")
     near = near.select(F.least("set_id", "end").alias("a"), F.greatest("set_id", "end").alias("b")).distinct()
-    links = confirmed(stored(near, "near-pairs"))
-    parts = connected_components(links)
+    parts = connected_components(confirmed(stored(near, "near-pairs")))
     placed = met.select("bucket", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.select("bucket", "set_id", F.coalesce("component", "set_id").alias("part"))
     placed = in_blocks(placed, "bucket", "set_id", BLOCK_SETS, "min(part) < max(part)")
     placed = placed.join(shingles, "set_id").repartition("group").sortWithinPartitions("group")
     more = placed.mapInArrow(by_group("group", functools.partial(_join_parts, percent=percent)), "a long, b long")
-    links = links.unionByName(stored(more, "joined-parts"))
+    links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(stored(more, "joined-parts"))
 
     parts = stored(connected_components(links), "components").withColumnRenamed("node", "set_id")
     classes = stored(sets.select("key", "key_2", "set_id").join(parts, "set_id", "left").select("key", "key_2", F.coalesce("component", "set_id").alias("component")), "classes")

@@ -93,6 +93,18 @@ def test_components_of_a_long_path(spark):
     assert found == {**{k: 1 for k in range(2, 41)}, 101: 100}
 
 
+@pytest.mark.parametrize("links", [
+    [],
+    [(5, 1), (1, 6), (9, 8)],  # settled from the start
+    [(1, 5), (2, 5)],  # a node between two smaller ones
+    [(k, (k * k + 3) % 97) for k in range(60)] + [(500, k) for k in range(200, 230)],
+])
+def test_components_equal_brute_force(spark, links):
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    expected = components({n for pair in links for n in pair}, links)
+    assert found == {n: low for n, low in expected.items() if n != low}
+
+
 def test_embedding_links_equal_brute_force(spark, monkeypatch):
     centres = RNG.normal(size=(6, 16))
     rows = [(k, (centres[k % 6] + RNG.normal(size=16) * 0.12).tolist(), k % 2 if k % 11 else None) for k in range(90)]
