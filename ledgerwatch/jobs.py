@@ -22,6 +22,7 @@ from ledgerwatch.operators import quality as Q
 from ledgerwatch.operators import signals as S
 from ledgerwatch.operators import significance as G
 from ledgerwatch.operators import star as D
+from ledgerwatch.operators import volumes as V
 from ledgerwatch.operators.models import fraud_classifier as train_fraud_classifier
 from ledgerwatch.operators.models import signal_weight_model as train_signal_weights
 from ledgerwatch.operators.stats import approx_median
@@ -514,6 +515,11 @@ def daily_alert_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.daily_alert_queue(run.scored, run.latest_export_date(), DEFAULT_THRESHOLD)
 
 
+def alert_workload_forecast(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Alerts to expect on each of the coming days, with a range."""
+    return V.alert_workload_forecast(Run(spark, tables_dir, "workload").scored, DEFAULT_THRESHOLD, days)
+
+
 def customer_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.customer_risk_summary(Run(spark, tables_dir, "customer_summary").scored)
 
@@ -560,6 +566,11 @@ def check_daily_volume(spark: SparkSession, tables_dir: str, low: int | None = 1
     return Q.check_daily_volume(Run(spark, tables_dir, "check_volume").star["fact_transactions"], low, high)
 
 
+def learned_volume_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's fact rows against limits learned from the same weekday of earlier weeks."""
+    return V.learned_volume_limits(Run(spark, tables_dir, "learned_limits").star["fact_transactions"])
+
+
 def profile_value_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.profile_value_variants(Run(spark, tables_dir, "variants").raw, CATEGORICAL_COLUMNS)
 

@@ -286,6 +286,8 @@ def clean_transactions(raw: DataFrame, exact: bool = True, materialize: bool = T
 def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True) -> DataFrame:
     """:func:`clean_transactions` from rows already standardized and parsed."""
     keep = stored if materialize else lambda df, _: df
+    # A lookup that is not stored gets a shuffle of its own, since only then can its join be split at a hot key.
+    lookup = stored if materialize else lambda df, _: df.hint("rebalance")
     amounts = prepare_amounts(typed, exact=exact)
 
     per_customer = customer_medians(amounts, exact=exact).join(
@@ -299,8 +301,8 @@ def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True)
         on="customer_id",
         how="full",
     )
-    per_customer = keep(per_customer, "customer-lookup")
-    country = keep(mode_per_key(amounts, "merchant_id", "transaction_country", name="_country"), "merchant-country")
+    per_customer = lookup(per_customer, "customer-lookup")
+    country = lookup(mode_per_key(amounts, "merchant_id", "transaction_country", name="_country"), "merchant-country")
     filled = (
         amounts.join(per_customer, on="customer_id", how="left")
         .join(country, on="merchant_id", how="left")
@@ -325,8 +327,8 @@ def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True)
             F.mode("merchant_risk_tier", True).alias("_tier"),
         )
     )
-    merchant_modes = keep(merchant_modes, "merchant-modes")
-    segment = keep(mode_per_key(deduped, "customer_id", "customer_risk_segment", name="_segment"), "customer-segment")
+    merchant_modes = lookup(merchant_modes, "merchant-modes")
+    segment = lookup(mode_per_key(deduped, "customer_id", "customer_risk_segment", name="_segment"), "customer-segment")
     return (
         deduped.join(merchant_modes, on="merchant_id", how="left")
         .join(segment, on="customer_id", how="left")

@@ -132,3 +132,25 @@ def test_clean_does_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, C.clean_transactions(raw.repartition(1)).collect()))
     b = sorted(map(tuple, C.clean_transactions(raw.repartition(7)).collect()))
     assert a == b
+
+
+def test_joins_of_a_hot_card_are_split_without_stored_lookups(spark):
+    rows = [{"customer_id": "HOT" if i % 3 else f"C{i}", "merchant_id": f"M{i % 40}", "amount": str(i % 90 + 1)} for i in range(6000)]
+    typed = C.typed_exports(raw_rows(spark, rows)).repartition(6)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        clean = C.clean_typed(typed, materialize=False)
+        assert len(clean.collect()) == len(rows)
+        plan = clean._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert plan.count("skew=true") >= 2, plan  # the lookups by customer before and after removing duplicates
