@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import is_null_token, standardize_text
 from ledgerwatch.functions.distributions import chi_square_at_least, poisson_at_least
+from ledgerwatch.sources.scratch import stored
 
 NEGLIGIBLE = 1e-12  # smaller chances are given as 0
 DRAWS = 4000
@@ -74,7 +75,9 @@ def detection_rate_intervals(labelled: DataFrame, thresholds: Sequence[int] = (1
     is a Poisson number, so no draw needs to see all customers at once. Customers with the same counts are drawn
     together, which makes the work grow with the number of different counts. A row without a customer is one of its own.
     """
-    customer = ["customer_id", F.when(F.col("customer_id").isNull(), F.col("transaction_id")).alias("_alone")]
+    customer = ["customer_id", "_alone"]
+    alone = F.when(F.col("customer_id").isNull(), F.col("transaction_id")).alias("_alone")
+    labelled = stored(labelled.select("customer_id", alone, "is_fraud", "fraud_type", "risk_score"), "labelled-scores")  # read twice
     fraud, flagged = F.col("is_fraud"), {t: F.col("risk_score") >= t for t in thresholds}
     counts = {f"caught_{t}": F.count_if(f & fraud) for t, f in flagged.items()} | {f"false_{t}": F.count_if(f & ~fraud) for t, f in flagged.items()}
     each = labelled.groupBy(*customer).agg(F.count_if(fraud).alias("fraud"), F.count_if(~fraud).alias("genuine"), *[c.alias(n) for n, c in counts.items()])
@@ -83,6 +86,7 @@ def detection_rate_intervals(labelled: DataFrame, thresholds: Sequence[int] = (1
     types = labelled.where(fraud & F.col("fraud_type").isNotNull()).groupBy(*customer, "fraud_type").agg(F.count_if(F.col("risk_score") >= type_threshold).alias("hits"), F.count("*").alias("of"))
     each = each.select(F.inline(F.array(*rates))).unionByName(types.select(F.lit("type_detection_rate").alias("measure"), F.col("fraud_type").alias("group_value"), "hits", "of"))
     classes = each.groupBy(*RATE, "hits", "of").agg(F.count("*").alias("customers")).withColumn("seed", F.xxhash64(*RATE, "hits", "of"))
+    classes = stored(classes, "customer-classes")
 
     drawn = classes.mapInArrow(_draw(draws), "measure string, group_value string, draw long, hits long, of long")
     drawn = drawn.groupBy(*RATE, "draw").agg(F.try_divide(F.sum("hits") * 100.0, F.sum("of")).alias("rate"))

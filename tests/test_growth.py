@@ -31,7 +31,7 @@ def joined(spark, visits):
     return spark.createDataFrame(rows, JOINED)
 
 
-@pytest.mark.parametrize("report", [M.fraud_classifier])
+@pytest.mark.parametrize("report", [M.fraud_classifier, G.detection_rate_intervals])
 def test_labelled_rows_are_read_once(spark, report):
     rows = joined(spark, [(f"T{k}", f"M{k % 3}", k, 5 + k) for k in range(40)])
     read = spark.sparkContext.accumulator(0)
