@@ -10,8 +10,9 @@ share of all rows. Instead:
   by the time resolution, not by the customer's row count;
 * rows sharing an instant are ordered with a window keyed by (customer,
   instant), which is also the key of the single join back to the rows;
-* the first row of each (customer, merchant) pair is an aggregate, and the
-  customer median is the bounded two-level exact median.
+* the first row of each (customer, merchant) pair is an aggregate, listed per
+  (customer, instant) so that its join needs no shuffle of the rows by another
+  key, and the customer median is the bounded two-level exact median.
 
 Rows are ordered by (transaction_datetime, transaction_id); rows without a
 time or customer never take part in time-ordered signals.
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.stats import exact_median
+from ledgerwatch.sources.scratch import stored
 
 SIGNALS = (
     "geo_mismatch",
@@ -117,18 +119,12 @@ def _features(
         med = exact_median(base.where(has_customer), "amount", ["customer_id"]).select(
             "customer_id", F.col("median").alias("_median")
         )
+        med = stored(med, "customer-medians")  # joined to timed and untimed rows
         inst = inst.join(med, on="customer_id", how="left")
     if first:
-        pair_first = (
-            timed.groupBy("customer_id", "merchant_id")
-            .agg(F.min(F.struct("_t", "transaction_id")).alias("_f"))
-            .select(
-                F.col("customer_id").alias("_f_customer"),
-                F.col("merchant_id").alias("_f_merchant"),
-                F.col("_f._t").alias("_f_t"),
-                F.col("_f.transaction_id").alias("_first_id"),
-            )
-        )
+        visits = timed.groupBy("customer_id", "merchant_id").agg(F.min(F.struct("_t", "transaction_id")).alias("_f"))
+        visits = visits.select("customer_id", "_f._t", F.struct("merchant_id", "_f.transaction_id").alias("_visit")).where("_visit.transaction_id is not null")
+        visits = visits.groupBy(*keys).agg(F.collect_list("_visit").alias("_visits"))
     inst = inst.drop("_n")
 
     rows = timed
@@ -138,19 +134,17 @@ def _features(
             {"_rn": F.row_number().over(instant), "_lag_country": F.lag("country").over(instant)}
         )
     rows = rows.join(inst, on=keys, how="left")
-    if first:  # each row meets one first visit at most
-        visit = F.col("customer_id") == F.col("_f_customer")
-        visit &= F.col("merchant_id").eqNullSafe(F.col("_f_merchant")) & (F.col("_t") == F.col("_f_t"))
-        rows = rows.join(pair_first, visit, "left").drop("_f_customer", "_f_merchant", "_f_t")
+    if first:
+        rows = rows.join(visits, on=keys, how="left")
     derived = {}
     if geo:
         opens = F.col("_rn") == 1
         derived["_prev_t"] = F.when(opens, F.col("_prev_t_i")).otherwise(F.col("_t"))
         derived["_prev_country"] = F.when(opens, F.col("_prev_country_i")).otherwise(F.col("_lag_country"))
     if first:
-        derived["_first"] = F.coalesce(F.col("transaction_id") == F.col("_first_id"), F.lit(False))
+        derived["_first"] = F.coalesce(F.array_contains("_visits", F.struct("merchant_id", "transaction_id")), F.lit(False))
     rows = rows.withColumns(derived) if derived else rows
-    rows = rows.drop("_rn", "_lag_country", "_prev_t_i", "_prev_country_i", "_first_id")
+    rows = rows.drop("_rn", "_lag_country", "_prev_t_i", "_prev_country_i", "_visits")
 
     untimed = base.where(~timed_cond)
     if med is not None:

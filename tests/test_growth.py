@@ -31,6 +31,14 @@ def joined(spark, visits):
     return spark.createDataFrame(rows, JOINED)
 
 
+def test_first_visits_need_no_shuffle_of_the_rows_by_merchant(spark):
+    # The id X stands at both merchants at 10:05; only M2 is visited for the first time then.
+    rows = joined(spark, [("A", "M1", 0, 1), ("B", "M1", 1, 1), ("D", "M1", 2, 1), ("X", "M1", 5, 90), ("X", "M2", 5, 90), ("E", None, 6, 80), ("F", None, 7, 80), ("G", "M1", 8, 1), ("H", "M1", 9, 1)])
+    scored = S.signal_new_merchant_high_value(rows)
+    assert {(r["transaction_id"], r["merchant_id"]) for r in scored.where("new_merchant_high_value").collect()} == {("X", "M2"), ("E", None)}
+    assert not re.search(r"hashpartitioning\(customer_id, .*merchant_id.* _t", plan(scored))
+
+
 @pytest.mark.parametrize("report", [M.fraud_classifier, G.detection_rate_intervals])
 def test_labelled_rows_are_read_once(spark, report):
     rows = joined(spark, [(f"T{k}", f"M{k % 3}", k, 5 + k) for k in range(40)])
