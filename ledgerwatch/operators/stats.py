@@ -61,8 +61,7 @@ def exact_median(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFra
     key having at least one non-null value; with no ``keys``, one row in total
     (null median on empty input).
 
-    Rows are first counted per (key, value) with map-side combining, and these counts
-    are summed into order-preserving buckets (:func:`value_bucket`). A running count over a key's
+    Rows are first counted per (key, value), and these counts are summed into order-preserving buckets (:func:`value_bucket`). A running count over a key's
     buckets finds those that hold the middle, and only their distinct values
     are ranked. So no task ranks all amounts of a card that holds a third of all rows.
     """
@@ -70,8 +69,13 @@ def exact_median(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFra
     known = F.col(value).isNotNull()
     for key in keys:
         known &= F.col(key).isNotNull()
-    bucket = value_bucket(F.col("_v"), 2 if keys else 3)
-    per_value = df.where(known).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", bucket)
+    rows = df.where(known).select(*keys, F.col(value).alias("_v")).withColumn("_b", value_bucket(F.col("_v"), 2 if keys else 3))
+    if keys:
+        # Dealt out once, for the counts of values, the counts of buckets and their join. The number of
+        # parts is given, since such short rows would be put together by the million in one task.
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.where(F.col("_b").isNotNull()).repartition(parts, *keys, "_b")
+    per_value = rows.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(*(keys or [F.lit(0)]))
     running = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = (
