@@ -39,7 +39,7 @@ def test_first_visits_need_no_shuffle_of_the_rows_by_merchant(spark):
     assert not re.search(r"hashpartitioning\(customer_id, .*merchant_id.* _t", plan(scored))
 
 
-@pytest.mark.parametrize("report", [M.fraud_classifier, G.detection_rate_intervals])
+@pytest.mark.parametrize("report", [M.fraud_classifier, M.signal_weight_model, G.detection_rate_intervals])
 def test_labelled_rows_are_read_once(spark, report):
     rows = joined(spark, [(f"T{k}", f"M{k % 3}", k, 5 + k) for k in range(40)])
     read = spark.sparkContext.accumulator(0)
