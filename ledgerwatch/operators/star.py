@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import standardize_text
 from ledgerwatch.schemas import STORED_AMOUNT_TYPE
-from ledgerwatch.sources.scratch import stored
+from ledgerwatch.sources.scratch import join_lookup, stored
 
 STAR_ORDER = ("fact_transactions", "dim_customer", "dim_merchant", "dim_location", "dim_channel", "dim_date")
 
@@ -128,19 +128,22 @@ def number_members(
     existing members keep their ids, existing members absent from ``values``
     are kept, and new values are numbered in sorted order after the highest
     existing number. Ids are ``prefix`` plus at least ``width`` digits.
+
+    The few members are stored. Spark then knows how small they are and broadcasts them, instead of
+    shuffling all transactions by a handful of countries or channels.
     """
     distinct = values.where(F.col(value_col).isNotNull()).select(value_col).distinct()
     fmt = f"{prefix}%0{width}d"
     if existing is None:
         ranked = distinct.withColumn("_n", F.row_number().over(Window.orderBy(value_col)))
-        return ranked.select(F.format_string(fmt, "_n").alias(id_col), value_col)
+        return stored(ranked.select(F.format_string(fmt, "_n").alias(id_col), value_col), "members")
     existing = existing.select(id_col, value_col)
     top = existing.agg(F.max(F.substring(id_col, len(prefix) + 1, 64).try_cast("int"))).first()[0] or 0
     new = distinct.join(existing, on=value_col, how="left_anti")
     # The new members of a small domain (countries, channels): numbering them
     # in one ordered window touches a handful of rows.
     ranked = new.withColumn("_n", F.lit(top) + F.row_number().over(Window.orderBy(value_col)))
-    return existing.unionByName(ranked.select(F.format_string(fmt, "_n").alias(id_col), value_col))
+    return stored(existing.unionByName(ranked.select(F.format_string(fmt, "_n").alias(id_col), value_col)), "members")
 
 
 def dim_location(clean: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -249,11 +252,9 @@ def star_join(star: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
     merchants = stored(merchants, "merchants")
     locations = star["dim_location"].select("location_id", "country")
     channels = star["dim_channel"].select("channel_id", "channel_type")
+    rows = fact.join(locations, on="location_id", how="left").join(channels, on="channel_id", how="left")
     return (
-        fact.join(locations, on="location_id", how="left")
-        .join(channels, on="channel_id", how="left")
-        .join(merchants, on="merchant_id", how="left")
-        .join(customers, on="customer_id", how="left")
+        join_lookup(join_lookup(rows, merchants, "merchant_id"), customers, "customer_id")
         .select(
             "transaction_id",
             "customer_id",

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.session import checkpoint_root
 
+# Keys of a lookup that every executor can hold, at about 150 bytes each.
+BROADCAST_KEYS = 1_000_000
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder name on shared storage; nothing is created yet."""
@@ -23,5 +26,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     adaptive execution can then split when one key is hot.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join with a stored lookup of one row per key.
+
+    Up to ``BROADCAST_KEYS`` keys are broadcast, so that the rows stay where they are. Of more keys, each
+    task hashes its share. Neither way sorts the rows, so a key with very many of them takes no more memory.
+    """
+    way = "broadcast" if lookup.count() <= BROADCAST_KEYS else "shuffle_hash"
+    return rows.join(lookup.hint(way), on=key, how="left")

@@ -31,6 +31,26 @@ def joined(spark, visits):
     return spark.createDataFrame(rows, JOINED)
 
 
+def test_few_countries_and_channels_are_broadcast(spark):
+    # Many rows of two countries: what is small is the number of countries, not the table they come from.
+    clean = C.typed_exports(raw_rows(spark, [{}, {"transaction_country": "France"}])).crossJoin(spark.range(1000)).drop("id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        steps = plan(D.fact_transactions(clean, D.dim_location(clean), D.dim_channel(clean)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert steps.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in steps
+
+
+@pytest.mark.parametrize("keys, way", [(2, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
+def test_lookups_join_without_sorting_the_rows(spark, monkeypatch, keys, way):
+    monkeypatch.setattr(scratch, "BROADCAST_KEYS", keys)
+    rows = spark.createDataFrame([("A", 1), ("A", 2), ("C", 3), (None, 4)], "k string, v int")
+    out = scratch.join_lookup(rows, spark.createDataFrame([("A", 10), ("B", 20)], "k string, w int"), "k")
+    assert way in plan(out) and "Sort" not in plan(out)
+    assert sorted((r["v"], r["w"]) for r in out.collect()) == [(1, 10), (2, 10), (3, None), (4, None)]
+
+
 def test_first_visits_need_no_shuffle_of_the_rows_by_merchant(spark):
     # The id X stands at both merchants at 10:05; only M2 is visited for the first time then.
     rows = joined(spark, [("A", "M1", 0, 1), ("B", "M1", 1, 1), ("D", "M1", 2, 1), ("X", "M1", 5, 90), ("X", "M2", 5, 90), ("E", None, 6, 80), ("F", None, 7, 80), ("G", "M1", 8, 1), ("H", "M1", 9, 1)])
