@@ -35,6 +35,7 @@ def common_purchase_points(labelled: DataFrame, days: int = 30) -> DataFrame:
     """
     rows = labelled.where("customer_id is not null and merchant_id is not null and transaction_datetime is not null")
     rows = rows.select("customer_id", "merchant_id", "is_fraud", F.to_date("transaction_datetime").alias("day"))
+    rows = stored(rows, "purchases")  # read several times, joined with their labels once
     first = rows.where("is_fraud").groupBy("customer_id").agg(F.min("day").alias("first_fraud"))
     visits = rows.where("not is_fraud").select("merchant_id", "customer_id", "day").distinct()
     again = F.lead("day").over(Window.partitionBy("merchant_id", "customer_id").orderBy("day"))

@@ -42,6 +42,11 @@ def test_few_countries_and_channels_are_broadcast(spark):
     assert steps.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in steps
 
 
+def test_duplicates_are_dealt_out_before_they_are_sorted(spark):
+    steps = plan(C.dedupe_transactions(raw_rows(spark, [{}, {}])))
+    assert "Sort" in steps and "Sort" not in steps[steps.index("Exchange hashpartitioning(transaction_id"):]
+
+
 @pytest.mark.parametrize("keys, way", [(2, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
 def test_lookups_join_without_sorting_the_rows(spark, monkeypatch, keys, way):
     monkeypatch.setattr(scratch, "BROADCAST_KEYS", keys)
@@ -59,7 +64,7 @@ def test_first_visits_need_no_shuffle_of_the_rows_by_merchant(spark):
     assert not re.search(r"hashpartitioning\(customer_id, .*merchant_id.* _t", plan(scored))
 
 
-@pytest.mark.parametrize("report", [M.fraud_classifier, M.signal_weight_model, G.detection_rate_intervals])
+@pytest.mark.parametrize("report", [M.fraud_classifier, M.signal_weight_model, G.common_purchase_points, G.detection_rate_intervals])
 def test_labelled_rows_are_read_once(spark, report):
     rows = joined(spark, [(f"T{k}", f"M{k % 3}", k, 5 + k) for k in range(40)])
     read = spark.sparkContext.accumulator(0)
