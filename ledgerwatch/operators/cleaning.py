@@ -25,7 +25,7 @@ from ledgerwatch.functions import (
 from ledgerwatch.functions.parsing import timestamp_parts
 from ledgerwatch.operators.stats import approx_median, exact_median, first_by_order, mode_per_key
 from ledgerwatch.schemas import AMOUNT_TYPE, CATEGORICAL_COLUMNS, RAW_COLUMNS
-from ledgerwatch.sources.scratch import stored
+from ledgerwatch.sources.scratch import join_lookup, stored
 
 UNKNOWN = "Unknown"
 COUNTRY_COLUMNS = ("transaction_country", "customer_home_country")
@@ -135,7 +135,7 @@ def repair_scale_errors(
     key's median; rows with a null key are never changed."""
     med = customer_medians(df, key, col, exact)
     med = stored(med, "customer-medians")
-    return df.join(med, on=key, how="left").withColumn(col, _scale_repair(col, factor, divisor)).drop(
+    return join_lookup(df, med, key).withColumn(col, _scale_repair(col, factor, divisor)).drop(
         "_median"
     )
 
@@ -154,7 +154,7 @@ def merchant_modal_country(
 def fill_from_key_mode(df: DataFrame, key: str, col: str) -> DataFrame:
     """A null ``col`` takes its key's most frequent non-null value; present values stay."""
     modes = stored(mode_per_key(df, key, col, name="_mode"), "modes")
-    return df.join(modes, on=key, how="left").withColumn(
+    return join_lookup(df, modes, key).withColumn(
         col, F.coalesce(F.col(col), F.col("_mode"))
     ).drop("_mode")
 
@@ -182,7 +182,7 @@ def fill_tenure_from_customer(
     earliest by ``order`` and then the value itself."""
     out = df if parsed else df.withColumn(col, parse_tenure(col))
     first = stored(first_by_order(out, key, col, [*order, col], name="_first"), "first-values")
-    return out.join(first, on=key, how="left").withColumn(
+    return join_lookup(out, first, key).withColumn(
         col, F.coalesce(F.col(col), F.col("_first"))
     ).drop("_first")
 
@@ -194,13 +194,13 @@ def dedupe_by_key(
     table order, nulls last. Rows that differ elsewhere still collapse and all
     null keys form one group.
 
-    Written as rank-then-filter so the optimizer inserts a partial top-1 before
-    the shuffle on the key.
+    Rows are dealt out by key before they are ranked. Otherwise each task would first sort
+    all rows of its part of the files, which takes more memory the larger the files are.
     """
     if order is None:
         order = ["dt"] + [c for c in df.columns if c not in (key, "dt")]
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.repartition(key).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def dedupe_transactions(df: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -214,13 +214,13 @@ def recover_merchant_category(
     """Every row of a merchant takes its most frequent known category, ignoring
     the sentinel; a merchant without one gets the sentinel, and so do rows with a null key."""
     modes = stored(mode_per_key(df, key, col, exclude_value=sentinel, name="_mode"), "modes")
-    return df.join(modes, on=key, how="left").withColumn(col, F.coalesce("_mode", F.lit(sentinel))).drop("_mode")
+    return join_lookup(df, modes, key).withColumn(col, F.coalesce("_mode", F.lit(sentinel))).drop("_mode")
 
 
 def canonicalize_by_mode(df: DataFrame, key: str, col: str) -> DataFrame:
     """Every row takes its key's most frequent non-null value; rows with a null key get null."""
     modes = stored(mode_per_key(df, key, col, name="_mode"), "modes")
-    return df.join(modes, on=key, how="left").withColumn(col, F.col("_mode")).drop("_mode")
+    return join_lookup(df, modes, key).withColumn(col, F.col("_mode")).drop("_mode")
 
 
 def canonicalize_risk_fields(df: DataFrame) -> DataFrame:
@@ -288,6 +288,7 @@ def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True)
     keep = stored if materialize else lambda df, _: df
     # A lookup that is not stored gets a shuffle of its own, since only then can its join be split at a hot key.
     lookup = stored if materialize else lambda df, _: df.hint("rebalance")
+    joined = join_lookup if materialize else lambda df, found, key: df.join(found, on=key, how="left")
     amounts = prepare_amounts(typed, exact=exact)
 
     per_customer = customer_medians(amounts, exact=exact).join(
@@ -304,8 +305,7 @@ def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True)
     per_customer = lookup(per_customer, "customer-lookup")
     country = lookup(mode_per_key(amounts, "merchant_id", "transaction_country", name="_country"), "merchant-country")
     filled = (
-        amounts.join(per_customer, on="customer_id", how="left")
-        .join(country, on="merchant_id", how="left")
+        joined(joined(amounts, per_customer, "customer_id"), country, "merchant_id")
         .withColumns(
             {
                 "amount": _scale_repair("amount", 50, 100),
@@ -330,8 +330,7 @@ def clean_typed(typed: DataFrame, exact: bool = True, materialize: bool = True)
     merchant_modes = lookup(merchant_modes, "merchant-modes")
     segment = lookup(mode_per_key(deduped, "customer_id", "customer_risk_segment", name="_segment"), "customer-segment")
     return (
-        deduped.join(merchant_modes, on="merchant_id", how="left")
-        .join(segment, on="customer_id", how="left")
+        joined(joined(deduped, merchant_modes, "merchant_id"), segment, "customer_id")
         .withColumns(
             {
                 "merchant_category": F.coalesce("_category", F.lit(UNKNOWN)),
