@@ -26,7 +26,7 @@ from ledgerwatch.functions import (
 from ledgerwatch.functions.parsing import timestamp_parts
 from ledgerwatch.operators.stats import approx_median, exact_median, first_by_order, mode_per_key
 from ledgerwatch.schemas import AMOUNT_TYPE, CATEGORICAL_COLUMNS, RAW_COLUMNS
-from ledgerwatch.sources.scratch import join_lookup, stored
+from ledgerwatch.sources.scratch import join_lookup, shuffle_parts, stored
 
 UNKNOWN = "Unknown"
 COUNTRY_COLUMNS = ("transaction_country", "customer_home_country")
@@ -189,7 +189,7 @@ def fill_tenure_from_customer(
 
 
 def dedupe_by_key(
-    df: DataFrame, key: str = "transaction_id", order: Sequence[str] | None = None
+    df: DataFrame, key: str = "transaction_id", order: Sequence[str] | None = None, size: int | None = None
 ) -> DataFrame:
     """One row per key: earliest ``dt``, then the smallest remaining columns in
     table order, nulls last. Rows that differ elsewhere still collapse and all
@@ -197,11 +197,15 @@ def dedupe_by_key(
 
     Rows are dealt out by key before they are ranked. Otherwise each task would first sort
     all rows of its part of the files, which takes more memory the larger the files are.
+    ``size`` is the number of rows, if known; more rows are then dealt out in more parts.
     """
     if order is None:
         order = ["dt"] + [c for c in df.columns if c not in (key, "dt")]
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.repartition(key).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    parts = shuffle_parts(df.sparkSession, size or 0)
+    many = parts > shuffle_parts(df.sparkSession, 0)
+    dealt = df.repartition(parts, key) if many else df.repartition(key)
+    return dealt.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def dedupe_transactions(df: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -337,7 +341,7 @@ def clean_amounts(amounts: DataFrame, exact: bool = True, materialize: bool = Tr
         )
         .select(*RAW_COLUMNS)
     )
-    deduped = keep(dedupe_by_key(filled, "transaction_id"), "deduplicated")
+    deduped = keep(dedupe_by_key(filled, "transaction_id", size=amounts.count()), "deduplicated")
 
     merchant_modes = (
         deduped.where(F.col("merchant_id").isNotNull())

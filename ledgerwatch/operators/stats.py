@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.sources.scratch import shuffle_parts
+
 MEDIAN_SCALE_TYPE = "decimal(30,12)"
 
 
@@ -73,7 +75,7 @@ def exact_median(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFra
     if keys:
         # Dealt out once, for the counts of values, the counts of buckets and their join. The number of
         # parts is given, since such short rows would be put together by the million in one task.
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = shuffle_parts(df.sparkSession, df.count())
         rows = rows.where(F.col("_b").isNotNull()).repartition(parts, *keys, "_b")
     per_value = rows.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(*(keys or [F.lit(0)]))

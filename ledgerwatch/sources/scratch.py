@@ -11,12 +11,20 @@ from ledgerwatch.session import checkpoint_root
 # Keys of a lookup that every executor can hold, at about 150 bytes each.
 BROADCAST_KEYS = 1_000_000
 
+# Rows that one task holds on average when all rows are dealt out by key.
+ROWS_PER_TASK = 1_000_000
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder name on shared storage; nothing is created yet."""
     return f"{checkpoint_root(spark)}/ledgerwatch/scratch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shuffle_parts(spark: SparkSession, rows: int) -> int:
+    """Parts in which to deal out ``rows``: the session's number, or more so that a task's share doesn't grow with the table."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to shared storage and read it back.
 

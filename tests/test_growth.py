@@ -12,6 +12,7 @@ from ledgerwatch.operators import models as M
 from ledgerwatch.operators import signals as S
 from ledgerwatch.operators import significance as G
 from ledgerwatch.operators import star as D
+from ledgerwatch.operators.stats import exact_median
 from ledgerwatch.sources import scratch
 from tests.helpers import raw_rows
 
@@ -47,6 +48,14 @@ def test_duplicates_are_dealt_out_before_they_are_sorted(spark):
     assert "Sort" in steps and "Sort" not in steps[steps.index("Exchange hashpartitioning(transaction_id"):]
 
 
+def test_more_rows_are_dealt_out_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "ROWS_PER_TASK", 2)
+    rows = raw_rows(spark, [{}] * 90)
+    assert "hashpartitioning(transaction_id, 45)" in plan(C.dedupe_by_key(rows, size=90))
+    medians = exact_median(rows.selectExpr("customer_id", "cast(amount as decimal(18,6)) as amount"), "amount", ["customer_id"])
+    assert re.search(r"hashpartitioning\(customer_id, _b, 45\)", plan(medians))
+
+
 @pytest.mark.parametrize("keys, way", [(2, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
 def test_lookups_join_without_sorting_the_rows(spark, monkeypatch, keys, way):
     monkeypatch.setattr(scratch, "BROADCAST_KEYS", keys)
