@@ -23,36 +23,31 @@ def _col(c: str | Column) -> Column:
 
 
 def timestamp_parts(trimmed: Column) -> Column:
-    """The numeric fields of trimmed time text, split on its separators."""
-    return F.split(trimmed, r"[-/ :]")
+    """The fields of trimmed time text between its separators, as whole numbers."""
+    return F.split(trimmed, r"[-/ :]").try_cast("array<int>")
 
 
 def parse_timestamp(c: str | Column, trimmed: Column | None = None, parts: Column | None = None) -> Column:
-    """Parse export time text to `timestamp_ntz`, trying the year-first form first.
+    """Parse export time text to `timestamp_ntz`, in the year-first or the day-first form.
 
     Impossible dates, a `T` separator, fractions of seconds and seconds in the
     day-first form give null. No time zone is involved at any point. Each
     value costs two pattern matches and one split; callers parsing many rows
     pass ``trimmed`` and ``parts`` as precomputed columns so that neither is
     evaluated more than once per row.
+
+    Both forms share one set of fields and one call that makes the timestamp. The code that Spark
+    generates for a row then stays short enough for the JVM to compile; longer code is interpreted.
     """
     text = trimmed if trimmed is not None else trim_unicode(c)
     if parts is None:
         parts = timestamp_parts(text)
-
-    def part(i: int) -> Column:
-        return F.element_at(parts, i).try_cast("int")
-
+    first, month, third, hour, minute, second = (F.get(parts, F.lit(i)) for i in range(6))
+    year_first = F.size(parts) == 6
     # make_timestamp rolls a 60th second into the next minute; reject it.
-    iso = F.when(
-        text.rlike(ISO_PATTERN) & (part(6) < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
-    day_first = F.when(
-        text.rlike(DAY_FIRST_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
-    )
-    return F.coalesce(iso, day_first)
+    seconds = F.when(text.rlike(ISO_PATTERN), F.when(second < 60, second)).when(text.rlike(DAY_FIRST_PATTERN), F.lit(0))
+    year, day = F.when(year_first, first).otherwise(third), F.when(year_first, third).otherwise(first)
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
 
 
 def parse_amount(c: str | Column, dtype: str = "decimal(18,6)", trimmed: Column | None = None) -> Column:

@@ -65,6 +65,13 @@ def test_lookups_join_without_sorting_the_rows(spark, monkeypatch, keys, way):
     assert sorted((r["v"], r["w"]) for r in out.collect()) == [(1, 10), (2, 10), (3, None), (4, None)]
 
 
+def test_code_for_parsing_is_short_enough_to_be_compiled(spark, work):
+    raw_rows(spark, [{}]).write.parquet(f"{work}/raw")
+    typed = C.typed_exports(spark.read.parquet(f"{work}/raw"))
+    code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(typed._jdf.queryExecution().executedPlan())
+    assert max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8000  # the JVM only interprets longer methods
+
+
 def test_first_visits_need_no_shuffle_of_the_rows_by_merchant(spark):
     # The id X stands at both merchants at 10:05; only M2 is visited for the first time then.
     rows = joined(spark, [("A", "M1", 0, 1), ("B", "M1", 1, 1), ("D", "M1", 2, 1), ("X", "M1", 5, 90), ("X", "M2", 5, 90), ("E", None, 6, 80), ("F", None, 7, 80), ("G", "M1", 8, 1), ("H", "M1", 9, 1)])
