@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.set_sketch import similar_documents
 from ledgerwatch.llm.storage import stored
-from ledgerwatch.llm.words import BASE, SLICE_BYTES, mix, powers, text_bytes, text_slices, word_hashes
+from ledgerwatch.llm.words import BASE, SLICE_BYTES, located_words, mix, powers, text_bytes, text_slices
 
 LEADING = 3
 OPEN_PARTS = 3
@@ -64,13 +64,10 @@ def short_templates(terms: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray,
 def templates(data: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """Template hashes of each line (lines x ways to leave words open; 0: none), word counts, and
     the ``short_templates``."""
-    words, firsts = word_hashes(data, lines)
+    starts, words = located_words(data, lines)
+    firsts = np.searchsorted(starts, lines)
     counts = np.diff(firsts)
-    digits = np.concatenate([[0], np.cumsum(DIGIT[data])])
-    spans = np.flatnonzero(np.diff(digits[lines]) > 0)
-    for k in spans:  # only lines that hold digits
-        raw = data[lines[k] : lines[k + 1]].tobytes().split()
-        words[firsts[k] : firsts[k] + len(raw)][[any(48 <= c < 58 for c in w) for w in raw]] = 1
+    words[np.searchsorted(starts, np.flatnonzero(DIGIT[data]), side="right") - 1] = 1
     owner = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(words)) - firsts[owner]
     terms = mix(words ^ mix(place.astype(np.uint64)))

@@ -70,13 +70,21 @@ def registers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             # Small sets need many values of few elements, which are drawn several at a time.
             steps = step + np.arange(max(1, min(64, DRAWN_AT_ONCE // len(rows))), dtype=np.uint64)
             state = mix(seeds[:, None] + steps * STREAM)
-            values = value[:, None] - np.cumsum(np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53), axis=1) / REGISTERS
-            within = values <= most[:, None]
+            values = (state >> np.uint64(11)).astype(np.float64)
+            values += 0.5
+            values *= 2.0**-53
+            np.log(values, out=values)
+            if len(steps) > 1:
+                np.cumsum(values, axis=1, out=values)
+            values /= REGISTERS
+            np.subtract(value[:, None], values, out=values)
             at = (rows * REGISTERS)[:, None] + (state & np.uint64(REGISTERS - 1)).astype(np.int64)
-            np.minimum.at(drawn, at[within], values[within])
-            go, step = within[:, -1], step + len(steps)
+            np.minimum.at(drawn, at.ravel(), values.ravel())
+            go, step = np.flatnonzero(values[:, -1] <= most), step + len(steps)
             rows, seeds, value, most = rows[go], seeds[go], values[go, -1], most[go]
-        lowest[todo] = drawn.reshape(-1, REGISTERS)
+        # Past the limit, a smaller value may not have been drawn yet.
+        drawn = drawn.reshape(-1, REGISTERS)
+        lowest[todo] = np.where(drawn <= (limit / sizes[todo])[:, None], drawn, np.inf)
         todo, limit = todo[np.isinf(lowest[todo]).any(axis=1)], limit * 2
     with np.errstate(divide="ignore"):
         scaled = np.floor(1 - np.log(lowest / RATE) / np.log(BASE))

@@ -7,6 +7,7 @@ is touched.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 # One random 64-bit number for each byte, the same for both cases of A-Z.
 BYTE_CODES = mix(np.arange(256, dtype=np.uint64))
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
+LETTER_CODES = np.where(SPACE, U64(0), BYTE_CODES)
 BASE = U64(0x5851F42D4C957F2D)
 
 
@@ -67,27 +69,40 @@ def text_slices(texts: pa.Array, most_bytes: int = 4 * SLICE_BYTES) -> Iterator[
         first = last
 
 
+@functools.lru_cache(maxsize=1)
+def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """``powers`` and their inverses."""
+    back = np.full(n, pow(int(BASE), -1, 2**64), dtype=np.uint64)
+    back[:1] = 1
+    return powers(n), np.multiply.accumulate(back)
+
+
 def _hash_slice(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start position and hash of each word; ``breaks`` are positions at which a
-    new text starts."""
+    new text starts.
+
+    Each byte is weighted by a power for its position in the slice, and each word's sum
+    is divided by the power for its start. So the hash doesn't depend on where a word stands.
+    """
     inside = ~SPACE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     at = breaks[(breaks > 0) & (breaks < len(data))]
     starts[at] = inside[at]
-    letters = np.flatnonzero(inside)
-    if not len(letters):
+    first = np.flatnonzero(starts)
+    if not len(first):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    first = np.flatnonzero(starts[letters])
-    lengths = np.diff(first, append=len(letters))
-    within = np.arange(len(letters)) - np.repeat(first, lengths)
-    codes = BYTE_CODES[data[letters]] * powers(int(lengths.max()))[within]
-    return letters[first], mix(np.add.reduceat(codes, first) + lengths.astype(np.uint64))
+    last = inside
+    last[:-1] &= ~inside[1:] | starts[1:]
+    lengths = np.flatnonzero(last) + 1 - first
+    power, back = _power_table(max(SLICE_BYTES, 1 << (len(data) - 1).bit_length()))
+    codes = LETTER_CODES[data]
+    codes *= power[: len(data)]
+    return first, mix(np.add.reduceat(codes, first) * back[first] + lengths.astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and for each text the number of the
-    first of its words, with the end of the last."""
+def located_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions and 64-bit hashes of all words in order."""
     positions, hashes, start = [], [], 0
     while start < len(data):
         end = min(start + SLICE_BYTES, len(data))
@@ -103,8 +118,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         hashes.append(found)
         start = end
     if not positions:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(positions), offsets)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    return np.concatenate(positions), np.concatenate(hashes)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in order, and for each text the number of the
+    first of its words, with the end of the last."""
+    positions, hashes = located_words(data, offsets)
+    return hashes, np.searchsorted(positions, offsets)
 
 
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from ledgerwatch.llm import decontamination, embedding_links, line_quality, packing, set_sketch
 from ledgerwatch.llm.tokens import default_tokenizer, encoded
-from ledgerwatch.llm.words import shingle_hashes, text_bytes, word_hashes
+from ledgerwatch.llm.words import located_words, shingle_hashes, text_bytes, word_hashes
 
 # Texts made up for these tests; they hold the characters that normalizers treat in special ways.
 TEXTS = [
@@ -36,6 +36,13 @@ def test_words_and_shingles_match_plain_splitting():
     assert counts == [max(len(w) - 4, min(len(w), 1)) for w in expected]
 
 
+def test_words_are_located_and_hash_alike_wherever_they_stand():
+    text = "Fee  12a\tfee " * 100_000  # longer than what is hashed at once
+    starts, hashes = located_words(*text_bytes(pa.array([text])))
+    assert starts.tolist() == [m.start() for m in re.finditer(r"\S+", text)]
+    assert len(set(hashes.tolist())) == 2 and hashes[0] == hashes[-1] != hashes[1]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_equals_the_tokenizer_on_whole_texts(name):
     path = os.path.join(os.path.dirname(default_tokenizer()), name)
