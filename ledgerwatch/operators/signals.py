@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.stats import exact_median
-from ledgerwatch.sources.scratch import stored
+from ledgerwatch.sources.scratch import shuffle_parts, stored
 
 SIGNALS = (
     "geo_mismatch",
@@ -95,6 +95,9 @@ def _features(
     timed_cond = has_customer & F.col("_t").isNotNull()
     timed = base.where(timed_cond)
     keys = ["customer_id", "_t"]
+    # The window over an instant and the joins by instant sort the rows as they are dealt out, so more rows need more parts.
+    parts = shuffle_parts(tx.sparkSession, tx.count() if geo else 0)
+    dealt = (lambda df: df.repartition(parts, *keys)) if parts > shuffle_parts(tx.sparkSession, 0) else lambda df: df
 
     inst_aggs = [F.count(F.lit(1)).alias("_n")]
     if geo:
@@ -124,11 +127,12 @@ def _features(
     if first:
         visits = timed.groupBy("customer_id", "merchant_id").agg(F.min(F.struct("_t", "transaction_id")).alias("_f"))
         visits = visits.select("customer_id", "_f._t", F.struct("merchant_id", "_f.transaction_id").alias("_visit")).where("_visit.transaction_id is not null")
-        visits = visits.groupBy(*keys).agg(F.collect_list("_visit").alias("_visits"))
+        visits = dealt(visits).groupBy(*keys).agg(F.collect_list("_visit").alias("_visits"))
     inst = inst.drop("_n")
 
     rows = timed
     if geo:
+        rows = dealt(rows)
         instant = Window.partitionBy(*keys).orderBy("transaction_id")
         rows = rows.withColumns(
             {"_rn": F.row_number().over(instant), "_lag_country": F.lag("country").over(instant)}

@@ -65,6 +65,17 @@ def test_lookups_join_without_sorting_the_rows(spark, monkeypatch, keys, way):
     assert sorted((r["v"], r["w"]) for r in out.collect()) == [(1, 10), (2, 10), (3, None), (4, None)]
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_more_rows_are_scored_in_more_parts(spark, monkeypatch, by_day):
+    rows = joined(spark, [(f"T{k}", f"M{k % 3}", k, 5 + k) for k in range(40)])
+    usual = S.score_signals(rows, by_day=by_day)
+    monkeypatch.setattr(scratch, "ROWS_PER_TASK", 2)
+    scored = S.score_signals(rows, by_day=by_day)
+    shuffles = lambda df: plan(df).count("Exchange hashpartitioning")
+    assert "hashpartitioning(customer_id, _t, 20)" in plan(scored) and shuffles(scored) == shuffles(usual)
+    assert sorted(scored.collect()) == sorted(usual.collect())
+
+
 def test_code_for_parsing_is_short_enough_to_be_compiled(spark, work):
     raw_rows(spark, [{}]).write.parquet(f"{work}/raw")
     typed = C.typed_exports(spark.read.parquet(f"{work}/raw"))
