@@ -20,7 +20,7 @@ time or customer never take part in time-ordered signals.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import add
 
@@ -57,18 +57,19 @@ def day_start(t: str) -> Column:
     return F.col(t) - F.pmod(F.col(t), F.lit(MICROS_PER_DAY))
 
 
-def medians_by_day(timed: DataFrame) -> DataFrame:
+def medians_by_day(timed: DataFrame, dealt: Callable[[DataFrame, str], DataFrame] = lambda df, key: df) -> DataFrame:
     """Median amount per customer and day over that day and all before, as ``customer_id, _day, _median``.
 
     Rows are counted per customer, day and amount first. One running window then keeps a
     customer's counts per amount and takes the median once a day, so a very active card costs its
     distinct amounts per day. Amounts are counted in cents, for which the median is exact.
+    ``dealt`` deals out rows by a key before the window sorts them.
     """
     cents = (F.col("amount") * 100).cast("long")
     counts = timed.where("amount is not null").groupBy("customer_id", day_start("_t").alias("_day"), cents.alias("_cents")).agg(F.count(F.lit(1)).alias("_n"))
     so_far = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.percentile("_cents", F.lit(0.5), F.col("_n")).over(so_far)
-    days = counts.select("customer_id", "_day", middle.alias("_middle")).groupBy("customer_id", "_day").agg(F.max("_middle").alias("_middle"))
+    days = dealt(counts, "customer_id").select("customer_id", "_day", middle.alias("_middle")).groupBy("customer_id", "_day").agg(F.max("_middle").alias("_middle"))
     return days.select("customer_id", "_day", (F.col("_middle").cast("decimal(20,1)") / 100).alias("_median"))
 
 
@@ -95,14 +96,15 @@ def _features(
     timed_cond = has_customer & F.col("_t").isNotNull()
     timed = base.where(timed_cond)
     keys = ["customer_id", "_t"]
-    # The window over an instant and the joins by instant sort the rows as they are dealt out, so more rows need more parts.
+    # The windows, the counts by instant and the joins by instant sort the rows as they are dealt out, so more rows need more parts.
     parts = shuffle_parts(tx.sparkSession, tx.count() if geo else 0)
-    dealt = (lambda df: df.repartition(parts, *keys)) if parts > shuffle_parts(tx.sparkSession, 0) else lambda df: df
+    many = parts > shuffle_parts(tx.sparkSession, 0)
+    dealt = lambda df, *by: df.repartition(parts, *by) if many else df
 
     inst_aggs = [F.count(F.lit(1)).alias("_n")]
     if geo:
         inst_aggs.append(F.max(F.struct("transaction_id", "country")).alias("_last"))
-    inst = timed.groupBy(*keys).agg(*inst_aggs)
+    inst = dealt(dealt(timed, *keys).groupBy(*keys).agg(*inst_aggs), "customer_id")
     timeline = Window.partitionBy("customer_id").orderBy("_t")
     if geo:
         inst = inst.withColumns(
@@ -116,7 +118,7 @@ def _features(
         inst = inst.withColumn("_win", F.sum("_n").over(timeline.rangeBetween(-(span - 1), 0)))
     med = None
     if median and by_day:
-        medians = medians_by_day(timed)
+        medians = medians_by_day(timed, dealt)
         inst = inst.withColumn("_day", day_start("_t")).join(medians, on=["customer_id", "_day"], how="left").drop("_day")
     elif median:
         med = exact_median(base.where(has_customer), "amount", ["customer_id"]).select(
@@ -127,12 +129,12 @@ def _features(
     if first:
         visits = timed.groupBy("customer_id", "merchant_id").agg(F.min(F.struct("_t", "transaction_id")).alias("_f"))
         visits = visits.select("customer_id", "_f._t", F.struct("merchant_id", "_f.transaction_id").alias("_visit")).where("_visit.transaction_id is not null")
-        visits = dealt(visits).groupBy(*keys).agg(F.collect_list("_visit").alias("_visits"))
+        visits = dealt(visits, *keys).groupBy(*keys).agg(F.collect_list("_visit").alias("_visits"))
     inst = inst.drop("_n")
 
     rows = timed
     if geo:
-        rows = dealt(rows)
+        rows = dealt(rows, *keys)
         instant = Window.partitionBy(*keys).orderBy("transaction_id")
         rows = rows.withColumns(
             {"_rn": F.row_number().over(instant), "_lag_country": F.lag("country").over(instant)}

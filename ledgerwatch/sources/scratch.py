@@ -12,7 +12,7 @@ from ledgerwatch.session import checkpoint_root
 BROADCAST_KEYS = 1_000_000
 
 # Rows that one task holds on average when all rows are dealt out by key.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

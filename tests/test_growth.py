@@ -76,6 +76,14 @@ def test_more_rows_are_scored_in_more_parts(spark, monkeypatch, by_day):
     assert sorted(scored.collect()) == sorted(usual.collect())
 
 
+@pytest.mark.parametrize("by_day, windows", [(False, 1), (True, 2)])
+def test_timelines_of_more_rows_are_sorted_in_more_parts(spark, monkeypatch, by_day, windows):
+    rows = joined(spark, [(f"T{k}", f"M{k % 3}", k, 5 + k) for k in range(40)])
+    monkeypatch.setattr(scratch, "ROWS_PER_TASK", 2)
+    steps = plan(S.score_signals(rows, by_day=by_day))
+    assert steps.count("hashpartitioning(customer_id, 20)") == windows
+
+
 def test_code_for_parsing_is_short_enough_to_be_compiled(spark, work):
     raw_rows(spark, [{}]).write.parquet(f"{work}/raw")
     typed = C.typed_exports(spark.read.parquet(f"{work}/raw"))
