@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.quality import check_foreign_keys, check_primary_keys
 from ledgerwatch.plans.star_job import conform
 from ledgerwatch.schemas import STAR_TABLES
+from ledgerwatch.sources.scratch import dealt_out
 from ledgerwatch.sources.versioned import commit, new_version, table_path, write_version
 
 
@@ -23,28 +24,33 @@ class KeyViolationError(RuntimeError):
     """Raised when incoming rows break a primary or foreign key."""
 
 
-def validate_incoming_keys(incoming: DataFrame, key: str) -> None:
-    """Fail when an incoming key is null or repeated (one small aggregate)."""
-    bad = incoming.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(
+def validate_incoming_keys(incoming: DataFrame, key: str, size: int = 0) -> None:
+    """Fail when an incoming key is null or repeated.
+
+    ``size`` is the number of rows, if known. Many rows are dealt out before they are counted: hardly any
+    key repeats, so a count within the files' parts would hold all their keys and save nothing."""
+    bad = dealt_out(incoming.select(key), key, size).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(
         F.col(key).isNull() | (F.col("_n") > 1)
     )
     if not bad.isEmpty():
         raise KeyViolationError(f"incoming {key} values are null or repeated")
 
 
-def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str, size: int = 0) -> DataFrame:
     """Type 1 upsert: every incoming row, plus existing rows whose key is not
     incoming. Incoming values win, nulls included; applying it twice changes
-    nothing."""
-    survivors = existing.join(incoming.select(key), on=key, how="left_anti")
+    nothing. ``size`` is the number of rows, if known; more rows are compared in more parts."""
+    known = dealt_out(incoming.select(key), key, size)
+    survivors = dealt_out(existing, key, size).join(known, on=key, how="left_anti")
     return survivors.unionByName(incoming.select(*existing.columns))
 
 
 def upsert(existing: DataFrame, incoming: DataFrame, key: str, validate: bool = True) -> DataFrame:
     """:func:`upsert_by_key` after rejecting null or repeated incoming keys."""
+    size = existing.count() + incoming.count()
     if validate:
-        validate_incoming_keys(incoming, key)
-    return upsert_by_key(existing, incoming, key)
+        validate_incoming_keys(incoming, key, size)
+    return upsert_by_key(existing, incoming, key, size)
 
 
 def create_warehouse(spark: SparkSession, database: str, location: str) -> None:

@@ -25,6 +25,12 @@ def shuffle_parts(spark: SparkSession, rows: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
 
 
+def dealt_out(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df`` dealt out by ``key`` if ``rows`` need more parts than the session names, else as it is."""
+    parts = shuffle_parts(df.sparkSession, rows)
+    return df.repartition(parts, key) if parts > shuffle_parts(df.sparkSession, 0) else df
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to shared storage and read it back.
 

@@ -13,6 +13,7 @@ from ledgerwatch.operators import signals as S
 from ledgerwatch.operators import significance as G
 from ledgerwatch.operators import star as D
 from ledgerwatch.operators.stats import exact_median
+from ledgerwatch.plans import warehouse as W
 from ledgerwatch.sources import scratch
 from tests.helpers import raw_rows
 
@@ -84,6 +85,14 @@ def test_timelines_of_more_rows_are_sorted_in_more_parts(spark, monkeypatch, by_
     assert steps.count("hashpartitioning(customer_id, 20)") == windows
 
 
+def test_more_rows_are_upserted_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "ROWS_PER_TASK", 2)
+    existing = spark.createDataFrame([(f"T{k}", "old") for k in range(20)] + [(None, "old")], "k string, v string")
+    merged = W.upsert(existing, existing.where("k > 'T5'").withColumn("v", F.lit("new")), "k")
+    assert plan(merged).count("hashpartitioning(k, 13)") == 2
+    assert sorted((r["k"] or "", r["v"]) for r in merged.collect()) == sorted([("", "old")] + [(f"T{k}", "new" if f"T{k}" > "T5" else "old") for k in range(20)])
+
+
 def test_code_for_parsing_is_short_enough_to_be_compiled(spark, work):
     raw_rows(spark, [{}]).write.parquet(f"{work}/raw")
     typed = C.typed_exports(spark.read.parquet(f"{work}/raw"))
